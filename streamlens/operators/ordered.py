@@ -31,11 +31,20 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
-def _ranges(df: DataFrame, order_col: str, rows_per_range: int, max_ranges: int):
-    """Equal-width ranges over the first order column: (low, width)."""
-    key = _numeric(df, order_col)
+def span_of(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
+    """(min, max, row count) of a numeric or timestamp column, in one pass.
+
+    Computed on a raw table column this is a cheap scan; it bounds the
+    ranges of any table derived from it.
+    """
+    key = _numeric(df, col)
     row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    return row["lo"], row["hi"], row["n"]
+
+
+def _ranges(df: DataFrame, order_col: str, rows_per_range: int, max_ranges: int, span=None):
+    """Equal-width ranges over the first order column: (low, width)."""
+    lo, hi, n = span if span is not None else span_of(df, order_col)
     if n == 0 or lo is None:
         return 0, 1
     nranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
@@ -45,17 +54,21 @@ def _ranges(df: DataFrame, order_col: str, rows_per_range: int, max_ranges: int)
 
 def cumulative(df: DataFrame, order_cols: Sequence[str], aggs: dict[str, tuple[str, Column]],
                keys: Sequence[str] = (), inclusive: bool = True,
-               rows_per_range: int = 1 << 20, max_ranges: int = 4096) -> DataFrame:
+               rows_per_range: int = 1 << 20, max_ranges: int = 4096,
+               span: tuple | None = None) -> DataFrame:
     """Add running aggregates in ``order_cols`` order, per ``keys``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind ``sum`` or
     ``max``.  ``inclusive`` counts the current row; otherwise only earlier
     rows (an empty prefix gives 0 for sums and null for maxima).  The order
-    columns must give a total order within each key.
+    columns must give a total order within each key.  ``span`` (min, max,
+    rows) of the first order column may be given when known, for example
+    from the raw table, to save a pass over ``df``; it only sizes the
+    ranges, so an upper bound on rows is fine.
     """
     order_cols = list(order_cols)
     keys = list(keys)
-    lo, width = _ranges(df, order_cols[0], rows_per_range, max_ranges)
+    lo, width = _ranges(df, order_cols[0], rows_per_range, max_ranges, span)
     staged = df.withColumn(_RANGE, F.floor((_numeric(df, order_cols[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
     for name, (_, expr) in aggs.items():
         staged = staged.withColumn(f"_v_{name}", expr)
@@ -91,7 +104,7 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out: str = "n", **kw)
 
 
 def count_windows(numbered: DataFrame, value: str, length: int, slide: int,
-                  n: str = "n") -> DataFrame:
+                  n: str = "n", total: int | None = None) -> DataFrame:
     """Count-based sliding windows over numbered rows.
 
     At every ``n`` that is a multiple of ``slide`` (up to the last full
@@ -102,7 +115,7 @@ def count_windows(numbered: DataFrame, value: str, length: int, slide: int,
     """
     if length < 1 or slide < 1:
         raise ValueError("length and slide must be at least 1")
-    last = numbered.agg(F.max(n)).first()[0] or 0
+    last = (numbered.agg(F.max(n)).first()[0] if total is None else total) or 0
     last_end = (last // slide) * slide
     k = math.ceil(length / slide)
     first_end = ((F.col(n) + slide - 1) / slide).cast("long") * slide

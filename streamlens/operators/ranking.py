@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.ordered import cumulative
+
 
 def _checked(df: DataFrame, key: str, count: str) -> DataFrame:
     """Fail the job on a null key or a negative count (checked lazily, per row)."""
@@ -52,32 +54,33 @@ def merge_rankings(entries: DataFrame, key: str, count: str, seq: str, n: int) -
     return top_n(latest.where(F.col(count) > 0), key, count, n).select("rank", key, count)
 
 
-def cumulative_top_half(increments: DataFrame, windows: DataFrame, word: str = "word",
+def cumulative_top_half(increments: DataFrame, lo: int, hi: int, word: str = "word",
                         fraction_den: int = 2) -> DataFrame:
     """Per window, the more frequent part of all words seen so far.
 
-    ``increments`` holds ``(w, word, inc)`` with ``w`` a dense window number;
-    ``windows`` holds every window number to report, ``w``.  A word's count
-    is its cumulative total through the window; words with count > 0 are
-    ranked by count desc, word asc, and ranks up to
-    ``floor(words so far / fraction_den)`` are kept.  A window with no
-    increments repeats the previous standing.
+    ``increments`` holds ``(w, word, inc)`` with ``w`` a window number; every
+    window from ``lo`` to ``hi`` is reported.  A word's count is its
+    cumulative total through the window; words with count > 0 are ranked by
+    count desc, word asc, and ranks up to ``floor(words so far /
+    fraction_den)`` are kept.  A window with no increments repeats the
+    previous standing.
+
+    Each word's running total is computed once per change and then spread
+    over the windows until its next change; the per-window ranking sorts
+    that window's vocabulary, which is the size of the output itself.
     """
-    last_w = windows.agg(F.max("w")).first()[0]
-    if last_w is None:
-        return increments.sparkSession.createDataFrame([], "w long, word string, count long, rank int")
+    spark = increments.sparkSession
     per = increments.groupBy("w", word).agg(F.sum("inc").cast("long").alias("inc"))
     by_word = Window.partitionBy(word).orderBy("w")
     runs = (per.withColumn("count", F.sum("inc").over(by_word.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_next", F.coalesce(F.lead("w").over(by_word), F.lit(last_w + 1)))
+            .withColumn("_next", F.coalesce(F.lead("w").over(by_word), F.lit(hi + 1)))
             .where(F.col("count") > 0))
     # A word's standing holds from the window of a change until the next change.
     spread = runs.select(F.explode(F.sequence("w", F.col("_next") - 1)).alias("w"), word, "count")
     first_seen = runs.groupBy(word).agg(F.min("w").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("_new"))
-    from streamlens.operators.ordered import cumulative
-    seen = cumulative(windows.select("w").distinct().join(first_seen, "w", "full")
-                      .select("w", F.coalesce("_new", F.lit(0)).alias("_new")),
-                      ["w"], {"_words": ("sum", F.col("_new"))}).select("w", "_words")
+    windows = spark.range(lo, hi + 1).withColumnRenamed("id", "w")
+    seen = cumulative(windows.join(first_seen, "w", "left").select("w", F.coalesce("_new", F.lit(0)).alias("_new")),
+                      ["w"], {"_words": ("sum", F.col("_new"))}, span=(lo, hi, hi - lo + 1)).select("w", "_words")
     # ``seen`` has one row per reported window: bounded by the time span.
     ranked = (spread.withColumn("rank", F.row_number().over(
         Window.partitionBy("w").orderBy(F.col("count").desc(), F.col(word).asc())))

@@ -32,31 +32,54 @@ def window_tags(tag_events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFra
     return tag_events.select(bucket_index("ts", seconds).alias("w"), "tag").distinct()
 
 
-def window_thresholds(windows: DataFrame, thresholds: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Threshold in force at the end of each window ``w`` in ``windows``.
+def window_span(seconds: int, *tables: DataFrame, ts: str = "ts") -> tuple[int | None, int | None]:
+    """Least and greatest window number over the ``ts`` columns of tables.
+
+    Pass raw tables: a min/max over one column is a cheap scan.
+    """
+    w = bucket_index(ts, seconds)
+    spans = [t.agg(F.min(w).alias("lo"), F.max(w).alias("hi")) for t in tables]
+    union = spans[0]
+    for other in spans[1:]:
+        union = union.unionByName(other)
+    row = union.agg(F.min("lo"), F.max("hi")).first()
+    return row[0], row[1]
+
+
+def window_thresholds(thresholds: DataFrame, lo: int, hi: int, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Threshold in force at the end of every window ``w`` from ``lo`` to ``hi``.
 
     The last non-null threshold (greatest ts, then seq) with ts before the
-    window end, carried over windows without one; 0 before the first.
+    window end, carried over windows without one; 0 before the first.  One
+    row per window: the table grows with the time span, not the data.
     """
     latest = (thresholds.where(F.col("threshold").isNotNull())
               .groupBy(bucket_index("ts", seconds).alias("w"))
               .agg(F.max(F.struct("ts", "seq", "threshold")).alias("_last")))
-    spine = windows.select("w").unionByName(latest.select("w")).distinct().join(latest, "w", "left")
-    carried = cumulative(spine, ["w"], {"_in_force": ("max", F.col("_last"))})
-    return (carried.join(windows.select("w").distinct(), "w")
-            .select("w", F.coalesce(F.col("_in_force.threshold"), F.lit(0)).cast("int").alias("threshold")))
+    spine = thresholds.sparkSession.range(lo, hi + 1).withColumnRenamed("id", "w").join(latest, "w", "left")
+    carried = cumulative(spine, ["w"], {"_in_force": ("max", F.col("_last"))}, span=(lo, hi, hi - lo + 1))
+    return carried.select("w", F.coalesce(F.col("_in_force.threshold"), F.lit(0)).cast("int").alias("threshold"))
 
 
-def above_threshold(posts: DataFrame, thresholds: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Posts (with window ``w``) whose friends_count exceeds their window's threshold."""
+def above_threshold(posts: DataFrame, thresholds: DataFrame, seconds: int = WINDOW_SECONDS,
+                    span: tuple[int, int] | None = None) -> DataFrame:
+    """Posts (with window ``w``) whose friends_count exceeds their window's threshold.
+
+    ``span`` is the (first, last) window number to cover; by default it is
+    taken from the posts and thresholds given.
+    """
+    lo, hi = span if span is not None else window_span(seconds, posts, thresholds)
     windowed = posts.withColumn("w", bucket_index("ts", seconds))
-    per_window = window_thresholds(windowed.select("w").distinct(), thresholds, seconds)
-    return (windowed.join(broadcast_if_small(per_window), "w")
-            .where(F.col("friends_count") > F.col("threshold")))
+    if lo is None:
+        return windowed.withColumn("threshold", F.lit(0)).where(F.col("friends_count") > 0)
+    per_window = window_thresholds(thresholds, lo, hi, seconds)
+    # One row per window in the span, and the span bounds the count.
+    schedule = F.broadcast(per_window) if hi - lo + 1 <= BROADCAST_ROWS else per_window
+    return windowed.join(schedule, "w").where(F.col("friends_count") > F.col("threshold"))
 
 
 def tag_matches(posts: DataFrame, tag_events: DataFrame, thresholds: DataFrame,
-                seconds: int = WINDOW_SECONDS, extra=()) -> DataFrame:
+                seconds: int = WINDOW_SECONDS, extra=(), span: tuple[int, int] | None = None) -> DataFrame:
     """Every (English post, hashtag position, window tag) match.
 
     A match needs lang exactly 'en', friends_count above the window's
@@ -64,7 +87,7 @@ def tag_matches(posts: DataFrame, tag_events: DataFrame, thresholds: DataFrame,
     contained in it.  A post matching several times yields several rows.
     """
     english = posts.where(F.col("lang") == "en")
-    qualified = above_threshold(english, thresholds, seconds)
+    qualified = above_threshold(english, thresholds, seconds, span)
     tags = broadcast_if_small(window_tags(tag_events, seconds).withColumnRenamed("w", "_tw"))
     hashtags = qualified.select("w", "post_id", "threshold", "text", *extra,
                                F.posexplode("hashtags").alias("pos", "hashtag"))
@@ -82,18 +105,18 @@ def trending_increments(matches: DataFrame) -> DataFrame:
 
 
 def trending_words(posts: DataFrame, tag_events: DataFrame, thresholds: DataFrame,
-                   seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Per window, the more frequent half of all words matched so far."""
-    matches = tag_matches(posts, tag_events, thresholds, seconds)
-    incs = trending_increments(matches)
-    w = bucket_index("ts", seconds)
-    spans = [df.agg(F.min(w).alias("lo"), F.max(w).alias("hi")) for df in (posts, tag_events, thresholds)]
-    bounds = spans[0].unionByName(spans[1]).unionByName(spans[2]).agg(F.min("lo"), F.max("hi")).first()
-    if bounds[0] is None:
+                   seconds: int = WINDOW_SECONDS, span: tuple[int, int] | None = None) -> DataFrame:
+    """Per window, the more frequent half of all words matched so far.
+
+    Every window from the earliest to the latest ts of the three inputs is
+    reported (``span``, computed from the inputs when not given).
+    """
+    lo, hi = span if span is not None else window_span(seconds, posts, tag_events, thresholds)
+    if lo is None:
         return posts.sparkSession.createDataFrame(
             [], "window_start timestamp, window_end timestamp, word string, count long, rank int")
-    windows = posts.sparkSession.range(bounds[0], bounds[1] + 1).withColumnRenamed("id", "w")
-    ranked = cumulative_top_half(incs, windows)
+    matches = tag_matches(posts, tag_events, thresholds, seconds, span=(lo, hi))
+    ranked = cumulative_top_half(trending_increments(matches), lo, hi)
     return ranked.select(index_start("w", seconds).alias("window_start"),
                          index_start(F.col("w") + 1, seconds).alias("window_end"), "word", "count", "rank")
 

@@ -16,15 +16,16 @@ from streamlens.functions.timing import MICROS, bucket_index, index_start
 from streamlens.operators.ordered import cumulative
 
 
-def with_seen(df: DataFrame, order: str = "msgid", ts: str = "ts") -> DataFrame:
+def with_seen(df: DataFrame, order: str = "msgid", ts: str = "ts", span=None) -> DataFrame:
     """Add ``seen``: the greatest ``ts`` over all rows earlier in ``order``."""
-    out = cumulative(df, [order], {"_seen": ("max", F.unix_micros(ts))}, inclusive=False)
+    out = cumulative(df, [order], {"_seen": ("max", F.unix_micros(ts))}, inclusive=False, span=span)
     return out.withColumn("seen", F.timestamp_micros("_seen")).drop("_seen")
 
 
-def drop_late(df: DataFrame, lag_seconds: float, order: str = "msgid", ts: str = "ts") -> DataFrame:
+def drop_late(df: DataFrame, lag_seconds: float, order: str = "msgid", ts: str = "ts",
+              span=None) -> DataFrame:
     """Keep rows no more than ``lag_seconds`` behind the event time seen before them."""
-    seen = with_seen(df, order, ts)
+    seen = with_seen(df, order, ts, span)
     late = F.unix_micros("seen") - F.unix_micros(ts) > int(lag_seconds * MICROS)
     return seen.where(F.col("seen").isNull() | ~late).drop("seen")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import text as T
 from streamlens.functions.timing import bucket_index, index_start
 from streamlens.operators import extend, filters
-from streamlens.operators.ordered import cumulative
+from streamlens.operators.ordered import cumulative, span_of
 from streamlens.operators.ranking import cumulative_top_half, top_n_per_group
 from streamlens.operators.windows import rolling_count as rolling
 from streamlens.operators.windows import sliding_from_slots, slot_counts as slots_of
@@ -145,8 +145,9 @@ def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's count so far at every occurrence, in arrival order."""
     words = _pieces(_posts(spark, tables_dir), T.whitespace_runs("text"), extra=["received_at"])
+    span = span_of(read_table(spark, tables_dir, "posts"), "received_at")
     counted = cumulative(words, ["received_at", "post_id", "pos"],
-                         {"count": ("sum", F.lit(1).cast("long"))}, keys=["word"])
+                         {"count": ("sum", F.lit(1).cast("long"))}, keys=["word"], span=span)
     return counted.select("post_id", "pos", "word", "count")
 
 
@@ -259,11 +260,10 @@ def top_fraction(spark: SparkSession, tables_dir: str, seconds: int = 30) -> Dat
     words = filters.drop_stop_words(_run_words(_posts(spark, tables_dir), extra=["ts"]))
     w = bucket_index("ts", seconds)
     incs = words.select(w.alias("w"), "word", F.lit(1).cast("long").alias("inc"))
-    bounds = _posts(spark, tables_dir).agg(F.min(w).alias("lo"), F.max(w).alias("hi")).first()
+    bounds = read_table(spark, tables_dir, "posts").agg(F.min(w).alias("lo"), F.max(w).alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "window_start timestamp, word string, count long, rank int")
-    windows = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "w")
-    ranked = cumulative_top_half(incs, windows)
+    ranked = cumulative_top_half(incs, bounds["lo"], bounds["hi"])
     return ranked.select(index_start("w", seconds).alias("window_start"), "word", "count", "rank")
 
 

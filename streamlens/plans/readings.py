@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from streamlens.operators import batches, extend
 from streamlens.operators.fold import fold_sorted
 from streamlens.operators.ordered import (count_windows, cumulative, int_div, number_rows,
-                                          tumbling_count_blocks)
+                                          span_of, tumbling_count_blocks)
 from streamlens.sources.tables import read_table, readings_once
 
 
@@ -22,10 +22,20 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "readings")
 
 
-def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings once per msgid, numbered 1, 2, ... in msgid order."""
+def _msgid_span(spark: SparkSession, tables_dir: str):
+    """Span of msgid over the raw readings (bounds the de-duplicated ones)."""
+    return span_of(_readings(spark, tables_dir), "msgid")
+
+
+def _numbered_with_total(spark: SparkSession, tables_dir: str):
+    """Readings once per msgid, numbered 1, 2, ... in msgid order, and their number."""
     once = readings_once(_readings(spark, tables_dir)).select("msgid", "value")
-    return number_rows(once, ["msgid"])
+    total = _readings(spark, tables_dir).agg(F.count_distinct("msgid")).first()[0]
+    return number_rows(once, ["msgid"], span=_msgid_span(spark, tables_dir)), total
+
+
+def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _numbered_with_total(spark, tables_dir)[0]
 
 
 def replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +61,8 @@ def bucket_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sources per count bucket after each batch, for the buckets it touched."""
-    return batches.bucket_histogram(bucket_deltas(spark, tables_dir))
+    return batches.bucket_histogram(bucket_deltas(spark, tables_dir),
+                                    span=span_of(_readings(spark, tables_dir), "batch_id"))
 
 
 def idempotent_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,22 +88,25 @@ def merge_latest_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "shard")
     one = F.lit(1).cast("long")
-    parts = cumulative(once, ["msgid"], {"partial": ("sum", one)}, keys=["source_id", "shard"])
-    merged = cumulative(parts, ["msgid"], {"count": ("sum", one)}, keys=["source_id"])
+    span = _msgid_span(spark, tables_dir)
+    parts = cumulative(once, ["msgid"], {"partial": ("sum", one)}, keys=["source_id", "shard"], span=span)
+    merged = cumulative(parts, ["msgid"], {"count": ("sum", one)}, keys=["source_id"], span=span)
     return merged.select("msgid", "source_id", "shard", "partial", "count")
 
 
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sum of values in msgid order, and the running sum of those sums."""
     once = readings_once(_readings(spark, tables_dir)).select("msgid", "value")
-    first = cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))})
-    second = cumulative(first, ["msgid"], {"total": ("sum", F.col("sum"))})
+    span = _msgid_span(spark, tables_dir)
+    first = cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))}, span=span)
+    second = cumulative(first, ["msgid"], {"total": ("sum", F.col("sum"))}, span=span)
     return second.select("msgid", "value", F.col("sum").cast("long"), F.col("total").cast("long"))
 
 
 def count_window_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 10 readings, the row count and value sum of the last 30."""
-    return count_windows(_numbered(spark, tables_dir), "value", 30, 10)
+    numbered, total = _numbered_with_total(spark, tables_dir)
+    return count_windows(numbered, "value", 30, 10, total=total)
 
 
 def count_window_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,14 +117,16 @@ def count_window_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_window_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 3 readings, the sum of the last 5, added to a lasting total."""
-    wins = count_windows(_numbered(spark, tables_dir), "value", 5, 3)
-    return cumulative(wins, ["end_seq"], {"total": ("sum", F.col("sum"))}) \
+    numbered, total = _numbered_with_total(spark, tables_dir)
+    wins = count_windows(numbered, "value", 5, 3, total=total)
+    return cumulative(wins, ["end_seq"], {"total": ("sum", F.col("sum"))}, span=(3, max(total, 3), total // 3)) \
         .select("end_seq", "sum", F.col("total").cast("long"))
 
 
 def smoothed_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30/10 sliding sums, averaged over each full block of three sums."""
-    wins = count_windows(_numbered(spark, tables_dir), "value", 30, 10)
+    numbered, total = _numbered_with_total(spark, tables_dir)
+    wins = count_windows(numbered, "value", 30, 10, total=total)
     k = (F.col("end_seq") / 10).cast("long")
     blocks = (wins.groupBy(((k - 1) / 3).cast("long").alias("_b"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("sum").alias("s")))
@@ -213,13 +229,14 @@ def stateful_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running value sum per source in msgid order (the state a restart resumes)."""
     once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "value")
     return cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))},
-                      keys=["source_id"]).select("msgid", "source_id", F.col("sum").cast("long"))
+                      keys=["source_id"], span=_msgid_span(spark, tables_dir)).select("msgid", "source_id", F.col("sum").cast("long"))
 
 
 def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> DataFrame:
     """Readings more than ``lag_seconds`` behind the greatest event time seen before them."""
     from streamlens.operators.windows import with_seen
-    seen = with_seen(readings_once(_readings(spark, tables_dir)).select("msgid", "ts"))
+    seen = with_seen(readings_once(_readings(spark, tables_dir)).select("msgid", "ts"),
+                     span=_msgid_span(spark, tables_dir))
     behind = F.unix_micros("seen") - F.unix_micros("ts")
     return (seen.where(behind > lag_seconds * 1_000_000)
             .select("msgid", "ts", "seen", F.floor(behind / 1000).cast("long").alias("behind_ms")))
@@ -228,5 +245,6 @@ def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> Dat
 def event_time_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value sums in 5 s windows every 3 s by event time, late readings ignored."""
     from streamlens.operators.windows import drop_late, sliding_sum
-    kept = drop_late(readings_once(_readings(spark, tables_dir)).select("msgid", "ts", "value"), 5)
+    kept = drop_late(readings_once(_readings(spark, tables_dir)).select("msgid", "ts", "value"), 5,
+                     span=_msgid_span(spark, tables_dir))
     return sliding_sum(kept, "ts", "value", length=5, slide=3)

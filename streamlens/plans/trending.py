@@ -17,9 +17,14 @@ def _inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "thresholds"))
 
 
+def _span(spark: SparkSession, tables_dir: str, *names: str):
+    """Window span over the raw tables (cheap min/max scans)."""
+    return TR.window_span(TR.WINDOW_SECONDS, *[read_table(spark, tables_dir, n) for n in names])
+
+
 def matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag matches with the window number ``w`` (shared by the jobs below)."""
-    return TR.tag_matches(*_inputs(spark, tables_dir))
+    return TR.tag_matches(*_inputs(spark, tables_dir), span=_span(spark, tables_dir, "posts", "thresholds"))
 
 
 def window_tag_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def window_tag_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_threshold_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose friend count exceeds the threshold in force at their window's end."""
     posts, _, thresholds = _inputs(spark, tables_dir)
-    kept = TR.above_threshold(posts, thresholds)
+    kept = TR.above_threshold(posts, thresholds, span=_span(spark, tables_dir, "posts", "thresholds"))
     return kept.select("post_id", index_start("w", TR.WINDOW_SECONDS).alias("window_start"),
                        "friends_count", "threshold")
 
@@ -40,12 +45,12 @@ def window_threshold_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: the distinct sampled tags and the sorted matched texts."""
     posts, tags, thresholds = _inputs(spark, tables_dir)
-    return TR.window_collect(tags, TR.tag_matches(posts, tags, thresholds))
+    span = _span(spark, tables_dir, "posts", "thresholds")
+    return TR.window_collect(tags, TR.tag_matches(posts, tags, thresholds, span=span))
 
 
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window, the more frequent half of all words matched so far."""
-    return TR.trending_words(*_inputs(spark, tables_dir))
-
+    span = _span(spark, tables_dir, "posts", "tag_events", "thresholds")
+    return TR.trending_words(*_inputs(spark, tables_dir), span=span)
 
-__all__ = ["window_tag_match", "window_threshold_asof", "window_collect", "trending_words", "F"]
