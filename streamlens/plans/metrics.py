@@ -50,9 +50,11 @@ def counter_deltas(metrics: DataFrame, names=("acked", "failed")) -> DataFrame:
     """Per worker and cumulative counter: the increase since the previous report.
 
     A drop (a restart) or a worker's first report counts the value itself.
+    Reports sharing a timestamp are taken in value order, so repeated
+    reports give the same deltas however the rows were stored.
     """
     counters = metrics.where(F.col("metric").isin(list(names)))
-    w = Window.partitionBy("worker", "metric").orderBy("ts")
+    w = Window.partitionBy("worker", "metric").orderBy("ts", "value")
     prev = F.lag("value").over(w)
     delta = F.when(prev.isNull() | (F.col("value") < prev), F.col("value")).otherwise(F.col("value") - prev)
     return counters.withColumn("delta", delta)
