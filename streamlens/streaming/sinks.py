@@ -1,11 +1,16 @@
-"""Sinks and taps: observed pass-through, console taps, delimited text,
-per-window folders and fan-out to several outputs."""
+"""Sinks and taps: observed pass-through, console taps, delimited text
+files of a target size, one folder per window, and fan-out of one
+computation to several outputs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FILE_BYTES = 5 * 1024 * 1024
+
 
 def tap(df: DataFrame, name: str) -> DataFrame:
     """Pass rows through unchanged while recording their count.
@@ -15,3 +20,59 @@ def tap(df: DataFrame, name: str) -> DataFrame:
     a row.
     """
     return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
+def console_tap(stream: DataFrame, name: str, rows: int = 20):
+    """Print rows of a stream to the console as they pass (a debugging sink)."""
+    return (tap(stream, name).writeStream.format("console").option("numRows", rows)
+            .option("truncate", False).queryName(name).start())
+
+
+def delimited(cols: list[Column], sep: str = "|") -> Column:
+    """Fields joined by ``sep`` with no quoting; a null field is written empty."""
+    return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
+
+
+def utc_text(ts: Column, session_zone: str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(ts, session_zone), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def records_per_file(df: DataFrame, record: str, target_bytes: int = FILE_BYTES) -> int:
+    """Records per output file for files of about ``target_bytes``.
+
+    Estimated from the mean encoded record size (one aggregate pass); a
+    target, not a bound.
+    """
+    mean = df.agg(F.avg(F.octet_length(record))).first()[0] or 1.0
+    return max(1, int(target_bytes // max(mean, 1.0)))
+
+
+def write_text_files(df: DataFrame, record: str, path: str, line_sep: str = "\n",
+                     target_bytes: int = FILE_BYTES) -> None:
+    """Write one record per line (``line_sep`` ends each) into files of about target size."""
+    per_file = records_per_file(df, record, target_bytes)
+    (df.select(record).write.mode("overwrite").option("maxRecordsPerFile", per_file)
+     .option("lineSep", line_sep).text(path))
+
+
+def write_per_window(df: DataFrame, window_col: str, path: str) -> None:
+    """Write rows into one folder per window, replacing only the windows present.
+
+    With dynamic partition overwrite a rerun replaces a window's folder
+    instead of appending to it, and leaves other windows untouched; a
+    window without rows gets no folder.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(window_col).parquet(path))
+
+
+def fan_out(df: DataFrame, outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]) -> None:
+    """Compute ``df`` once (a reliable checkpoint) and write several outputs from it.
+
+    Each output is ``(transform, path)``; writes overwrite, so running the
+    same batch again rewrites rather than duplicates its output.
+    """
+    once = df.checkpoint(eager=True)
+    for transform, path in outputs.values():
+        transform(once).write.mode("overwrite").parquet(path)

@@ -130,3 +130,39 @@ def test_approx_percentiles_rank_error(spark, data_root):
             target, slack = math.ceil(q * n), math.ceil(0.01 * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def ingest_rule(lines):
+    """Feed lines parsed with the json module, by the post rules."""
+    import json
+    posts = {}
+    for file_name, line_no, line in sorted(lines, key=lambda r: (r[0], r[1])):
+        try:
+            o = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(o, dict):
+            continue
+        ok_id = isinstance(o.get("id"), int) and not isinstance(o.get("id"), bool)
+        ts = o.get("timestamp_ms")
+        user = o.get("user")
+        if not (ok_id and isinstance(ts, str) and ts.isdigit() and ts.isascii() and isinstance(o.get("text"), str)
+                and isinstance(user, dict) and isinstance(user.get("id"), int)):
+            continue
+        fc = user.get("friends_count")
+        ent = o.get("entities")
+        posts.setdefault(o["id"], (o["id"], int(ts), user["id"], o.get("lang"), o["text"],
+                                   fc if isinstance(fc, int) else None,
+                                   None if ent is None else [h["text"] for h in ent.get("hashtags", [])]))
+    return posts
+
+
+def test_post_ingest_matches_json_rules(spark, data_root):
+    from streamlens.plans import outputs
+    tables_dir = os.path.join(data_root, "odd")
+    lines = [tuple(r) for r in spark.read.parquet(os.path.join(tables_dir, "feed_lines.parquet")).collect()]
+    want = ingest_rule(lines)
+    got = {r.post_id: (r.post_id, int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.user_id,
+                       r.lang, r.text, r.friends_count, r.hashtags)
+           for r in outputs.post_ingest(spark, tables_dir).collect()}
+    assert got == want
