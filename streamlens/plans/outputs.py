@@ -47,7 +47,7 @@ def delimited_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_archive(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = KEYWORDS,
                     limit: int = 500_000) -> DataFrame:
     """The first ``limit`` English keyword posts by arrival, archived as records."""
-    posts = filters.keep_language(posts_once(read_table(spark, tables_dir, "posts")))
+    posts = posts_once(filters.keep_language(read_table(spark, tables_dir, "posts")))
     matched = posts.where(F.col("text").isNotNull())
     if keywords:
         matched = filters.keep_keywords(matched, list(keywords))
@@ -58,7 +58,7 @@ def keyword_archive(spark: SparkSession, tables_dir: str, keywords: Sequence[str
 
 
 def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = posts_once(read_table(spark, tables_dir, "posts"))
+    posts = posts_once(read_table(spark, tables_dir, "posts").where(F.col("lang") == "en"))
     tags, thresholds = read_table(spark, tables_dir, "tag_events"), read_table(spark, tables_dir, "thresholds")
     span = TR.window_span(TR.WINDOW_SECONDS, read_table(spark, tables_dir, "posts"), thresholds)
     return TR.tag_matches(posts, tags, thresholds, span=span)
@@ -79,7 +79,7 @@ def multi_sink_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "posts")
     tags, thresholds = read_table(spark, tables_dir, "tag_events"), read_table(spark, tables_dir, "thresholds")
     lo, hi = TR.window_span(TR.WINDOW_SECONDS, raw, tags, thresholds)
-    matches = TR.tag_matches(posts_once(raw), tags, thresholds, span=(lo, hi))
+    matches = TR.tag_matches(posts_once(raw.where(F.col("lang") == "en")), tags, thresholds, span=(lo, hi))
     run = work_dir(spark, "fanout")
 
     def posts_out(m: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _msgid_span(spark: SparkSession, tables_dir: str):
 
 def _numbered_with_total(spark: SparkSession, tables_dir: str):
     """Readings once per msgid, numbered 1, 2, ... in msgid order, and their number."""
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "value")
+    once = readings_once(_readings(spark, tables_dir), ["msgid", "value"]).select("msgid", "value")
     total = _readings(spark, tables_dir).agg(F.count_distinct("msgid")).first()[0]
     return number_rows(once, ["msgid"], span=_msgid_span(spark, tables_dir)), total
 
@@ -40,7 +40,8 @@ def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message: its first delivery, with all fields unchanged."""
-    return readings_once(_readings(spark, tables_dir)).select(
+    return readings_once(_readings(spark, tables_dir), [
+        "msgid", "batch_id", "attempt", "ts", "source_id", "counter", "value", "shard"]).select(
         "msgid", "batch_id", "attempt", "ts", "source_id", "counter", "value", "shard")
 
 
@@ -86,7 +87,8 @@ def merge_latest_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     each shard's latest partial at a message equals the source's running
     count at that message, which is computed directly per source.
     """
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "shard")
+    cols = ["msgid", "source_id", "shard"]
+    once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
     one = F.lit(1).cast("long")
     span = _msgid_span(spark, tables_dir)
     parts = cumulative(once, ["msgid"], {"partial": ("sum", one)}, keys=["source_id", "shard"], span=span)
@@ -96,7 +98,7 @@ def merge_latest_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sum of values in msgid order, and the running sum of those sums."""
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "value")
+    once = readings_once(_readings(spark, tables_dir), ["msgid", "value"]).select("msgid", "value")
     span = _msgid_span(spark, tables_dir)
     first = cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))}, span=span)
     second = cumulative(first, ["msgid"], {"total": ("sum", F.col("sum"))}, span=span)
@@ -151,7 +153,8 @@ def sequence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     every reading fails until the missing number arrives; the rule is a
     sequential fold per source.
     """
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "counter")
+    cols = ["msgid", "source_id", "counter"]
+    once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
     schema = StructType([StructField("msgid", LongType()), StructField("source_id", LongType()),
                          StructField("counter", LongType()), StructField("expected", LongType())])
 
@@ -169,7 +172,8 @@ def nth_last_age(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Whole seconds since the source's Nth most recent reading (or the start)."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "ts")
+    cols = ["msgid", "source_id", "ts"]
+    once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
     start = _readings(spark, tables_dir).agg(F.min("ts")).first()[0]
     w = Window.partitionBy("source_id").orderBy("ts", "msgid")
     mark = F.lag("ts", n - 1).over(w) if n > 1 else F.col("ts")
@@ -199,7 +203,7 @@ def top_n_merge(spark: SparkSession, tables_dir: str, n: int = 10, rankers: int
 
 def udaf_combiner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user's associative aggregate (start, combine, zero) per source: a sum."""
-    once = readings_once(_readings(spark, tables_dir)).select("source_id", "value")
+    once = readings_once(_readings(spark, tables_dir), ["source_id", "value"]).select("source_id", "value")
     return extend.combine_by_key(
         once, "source_id", "value",
         start=lambda v: v.fillna(0).astype("int64"),
@@ -227,7 +231,8 @@ def udf_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stateful_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running value sum per source in msgid order (the state a restart resumes)."""
-    once = readings_once(_readings(spark, tables_dir)).select("msgid", "source_id", "value")
+    cols = ["msgid", "source_id", "value"]
+    once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
     return cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))},
                       keys=["source_id"], span=_msgid_span(spark, tables_dir)).select("msgid", "source_id", F.col("sum").cast("long"))
 
@@ -235,7 +240,7 @@ def stateful_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> DataFrame:
     """Readings more than ``lag_seconds`` behind the greatest event time seen before them."""
     from streamlens.operators.windows import with_seen
-    seen = with_seen(readings_once(_readings(spark, tables_dir)).select("msgid", "ts"),
+    seen = with_seen(readings_once(_readings(spark, tables_dir), ["msgid", "ts"]).select("msgid", "ts"),
                      span=_msgid_span(spark, tables_dir))
     behind = F.unix_micros("seen") - F.unix_micros("ts")
     return (seen.where(behind > lag_seconds * 1_000_000)
@@ -245,6 +250,6 @@ def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> Dat
 def event_time_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value sums in 5 s windows every 3 s by event time, late readings ignored."""
     from streamlens.operators.windows import drop_late, sliding_sum
-    kept = drop_late(readings_once(_readings(spark, tables_dir)).select("msgid", "ts", "value"), 5,
+    kept = drop_late(readings_once(_readings(spark, tables_dir), ["msgid", "ts", "value"]).select("msgid", "ts", "value"), 5,
                      span=_msgid_span(spark, tables_dir))
     return sliding_sum(kept, "ts", "value", length=5, slide=3)

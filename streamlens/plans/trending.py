@@ -11,8 +11,14 @@ from streamlens.operators import trending as TR
 from streamlens.sources.tables import posts_once, read_table
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
-    return (posts_once(read_table(spark, tables_dir, "posts")),
+def _inputs(spark: SparkSession, tables_dir: str, english: bool = True):
+    """Posts (once per id), tags and thresholds.  Repeated posts are exact
+    copies, so the language filter can run before de-duplication, where
+    the scan applies it."""
+    posts = read_table(spark, tables_dir, "posts")
+    if english:
+        posts = posts.where(F.col("lang") == "en")
+    return (posts_once(posts),
             read_table(spark, tables_dir, "tag_events"),
             read_table(spark, tables_dir, "thresholds"))
 
@@ -36,7 +42,7 @@ def window_tag_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_threshold_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose friend count exceeds the threshold in force at their window's end."""
-    posts, _, thresholds = _inputs(spark, tables_dir)
+    posts, _, thresholds = _inputs(spark, tables_dir, english=False)
     kept = TR.above_threshold(posts, thresholds, span=_span(spark, tables_dir, "posts", "thresholds"))
     return kept.select("post_id", index_start("w", TR.WINDOW_SECONDS).alias("window_start"),
                        "friends_count", "threshold")

@@ -29,6 +29,13 @@ def first_delivery(readings: DataFrame, key="msgid", order: str = "attempt") ->
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def readings_once(readings: DataFrame) -> DataFrame:
-    """Readings counted once per msgid (first delivery kept)."""
+def readings_once(readings: DataFrame, cols=None) -> DataFrame:
+    """Readings counted once per msgid (first delivery kept).
+
+    ``cols`` limits the fields carried (msgid is always kept), so the scan
+    reads only what the job needs.
+    """
+    if cols is not None:
+        keep = ["msgid", "attempt"] + [c for c in cols if c not in ("msgid", "attempt")]
+        readings = readings.select(*keep)
     return first_delivery(readings)
