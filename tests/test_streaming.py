@@ -99,3 +99,45 @@ def test_quarantine_sets_unreadable_files_aside(spark, tmp_path):
     assert rows == {"good.json": (2, False, 2), "bad.json": (1, True, 0)}
     assert passed.count() == 2
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_trending_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from streamlens.plans import trending as batch_jobs
+    from streamlens.streaming.trending import TrendingState, close_all, tagged_union, trending_stream
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    names = {"posts": "posts", "tag_events": "tags", "thresholds": "thresholds"}
+    frames = {t: spark.read.parquet(os.path.join(tables_dir, f"{t}.parquet")) for t in names}
+    lo, hi = [v.timestamp() for v in frames["posts"].agg(F.min("ts"), F.max("ts")).first()]
+    cuts = [lo + (hi - lo) * k / 3 for k in (1, 2)]
+
+    def chunk(df, k):
+        secs = F.unix_micros("ts") / 1e6
+        if k == 0:
+            return df.where(secs < cuts[0])
+        if k == 1:
+            return df.where((secs >= cuts[0]) & (secs < cuts[1]))
+        return df.where(secs >= cuts[1])
+
+    def land(k):
+        for t in names:
+            chunk(frames[t], k).coalesce(1).write.parquet(str(tmp_path / "in" / t / f"chunk{k}"))
+
+    def streams():
+        return [spark.readStream.schema(frames[t].schema).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", True).parquet(str(tmp_path / "in" / t)) for t in names]
+
+    state = TrendingState(spark, str(tmp_path / "state"))
+    land(0)
+    land(1)
+    trending_stream(tagged_union(*streams()), state, str(tmp_path / "ckpt"), lag_seconds=0).awaitTermination()
+    land(2)
+    trending_stream(tagged_union(*streams()), state, str(tmp_path / "ckpt"), lag_seconds=0).awaitTermination()
+    close_all(state)
+    got = sorted(tuple(r) for r in state.words().collect())
+    want = sorted(tuple(r) for r in batch_jobs.trending_words(spark, tables_dir).collect())
+    assert got == want
+    posted = sorted((r.window_start, r.post_id, r.pos, r.tag) for r in spark.read.parquet(state.posts_dir).collect())
+    matched = sorted((r.window_start, r.post_id, r.pos, r.tag)
+                     for r in batch_jobs.window_tag_match(spark, tables_dir).collect())
+    assert posted == matched
