@@ -141,3 +141,38 @@ def tumbling_count_blocks(numbered: DataFrame, value: str, size: int, n: str = "
 def int_div(expr: str, divisor: int) -> Column:
     """Integer division truncated toward zero (``-7 div 3`` is ``-2``)."""
     return F.expr(f"({expr}) div {int(divisor)}")
+
+
+def lag_over(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], col: str, offset: int,
+             out: str, span: tuple | None = None, rows_per_range: int = 1 << 20,
+             max_ranges: int = 4096) -> DataFrame:
+    """``lag(col, offset)`` per key in order, without one task per key.
+
+    Rows are cut into ranges of the first order column as in
+    ``cumulative``.  Inside a range the lag is a plain window function; the
+    first ``offset`` rows of a range take their value from the last
+    ``offset`` rows of the key's earlier ranges, carried in a table with one
+    short array per key and range.
+    """
+    if offset < 1:
+        raise ValueError("offset must be at least 1")
+    keys, order_cols = list(keys), list(order_cols)
+    lo, width = _ranges(df, order_cols[0], rows_per_range, max_ranges, span)
+    staged = df.withColumn(_RANGE, F.floor((_numeric(df, order_cols[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
+    in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order_cols)
+    backwards = Window.partitionBy(*keys, _RANGE).orderBy(*[F.col(c).desc() for c in order_cols])
+    staged = (staged.withColumn("_i", F.row_number().over(in_range))
+              .withColumn("_local", F.lag(col, offset).over(in_range))
+              .withColumn("_back", F.row_number().over(backwards)))
+    tails = (staged.where(F.col("_back") <= offset)
+             .groupBy(*keys, _RANGE)
+             .agg(F.array_sort(F.collect_list(F.struct(F.col("_i"), F.col(col).alias("v")))).alias("_tail"))
+             .select(*keys, _RANGE, F.transform("_tail", lambda t: t["v"]).alias("_tail")))
+    before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(*keys, _RANGE, F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
+    joined = staged.join(carried, [*keys, _RANGE], "left")
+    n_carry = F.coalesce(F.size("_carry"), F.lit(0))
+    pos = n_carry + F.col("_i") - offset
+    from_carry = F.when((F.col("_i") <= offset) & (pos >= 1), F.element_at("_carry", pos.cast("int")))
+    value = F.when(F.col("_i") > offset, F.col("_local")).otherwise(from_carry)
+    return joined.withColumn(out, value).drop(_RANGE, "_i", "_local", "_back", "_carry")

@@ -8,11 +8,11 @@ mergeable ``percentile_disc`` aggregate; approximate ones use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.timing import MICROS, bucket_index, index_start
-from streamlens.operators.ordered import cumulative
+from streamlens.operators.ordered import cumulative, lag_over, span_of
 from streamlens.sources.tables import read_table
 
 INTERVAL = 30
@@ -54,10 +54,11 @@ def counter_deltas(metrics: DataFrame, names=("acked", "failed")) -> DataFrame:
     reports give the same deltas however the rows were stored.
     """
     counters = metrics.where(F.col("metric").isin(list(names)))
-    w = Window.partitionBy("worker", "metric").orderBy("ts", "value")
-    prev = F.lag("value").over(w)
+    with_prev = lag_over(counters, ["worker", "metric"], ["ts", "value"], "value", 1, "_prev",
+                         span=span_of(metrics, "ts"))
+    prev = F.col("_prev")
     delta = F.when(prev.isNull() | (F.col("value") < prev), F.col("value")).otherwise(F.col("value") - prev)
-    return counters.withColumn("delta", delta)
+    return with_prev.withColumn("delta", delta).drop("_prev")
 
 
 def throughput_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

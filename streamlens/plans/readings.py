@@ -7,13 +7,13 @@ result is the same however often batches were replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamlens.operators import batches, extend
 from streamlens.operators.fold import fold_sorted
-from streamlens.operators.ordered import (count_windows, cumulative, int_div, number_rows,
+from streamlens.operators.ordered import (count_windows, cumulative, int_div, lag_over, number_rows,
                                           span_of, tumbling_count_blocks)
 from streamlens.sources.tables import read_table, readings_once
 
@@ -175,9 +175,11 @@ def nth_last_age(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     cols = ["msgid", "source_id", "ts"]
     once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
     start = _readings(spark, tables_dir).agg(F.min("ts")).first()[0]
-    w = Window.partitionBy("source_id").orderBy("ts", "msgid")
-    mark = F.lag("ts", n - 1).over(w) if n > 1 else F.col("ts")
-    aged = once.withColumn("_mark", mark)
+    if n > 1:
+        aged = lag_over(once, ["source_id"], ["ts", "msgid"], "ts", n - 1, "_mark",
+                        span=span_of(_readings(spark, tables_dir), "ts"))
+    else:
+        aged = once.withColumn("_mark", F.col("ts"))
     since = F.coalesce(F.col("_mark"), F.lit(start))
     age = F.floor((F.unix_micros("ts") - F.unix_micros(since)) / 1_000_000).cast("long")
     return aged.select("msgid", "source_id", "ts", age.alias("age_s"))
