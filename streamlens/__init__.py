@@ -13,3 +13,11 @@ The package is organised by layer:
 """
 
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so tasks run
+# even where the package is installed on the driver only.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
