@@ -57,6 +57,25 @@ def keyword_archive(spark: SparkSession, tables_dir: str, keywords: Sequence[str
     return first.select("post_id", "received_at", F.concat("text", F.lit(RECORD_END)).alias("record"))
 
 
+def keyword_archive_stream(posts_stream: DataFrame, root: str, checkpoint: str,
+                           keywords: Sequence[str] = KEYWORDS, limit: int = 500_000) -> int:
+    """Archive English keyword posts from a stream until ``limit`` records.
+
+    Each micro-batch's records go to text files of about 5 MB below
+    ``root/rows``; the job stops once the limit is reached.  Returns the
+    number of records written.
+    """
+    english = filters.keep_language(posts_stream).where(F.col("text").isNotNull())
+    matched = filters.keep_keywords(english, list(keywords)) if keywords else english
+    records = matched.select("post_id", "received_at", "text")
+
+    def write(rows: DataFrame, folder: str) -> None:
+        sinks.write_text_files(rows, "text", folder, line_sep=RECORD_END)
+
+    return sinks.capped_stream(records, ["received_at", "post_id"], limit, write, root, checkpoint,
+                               distinct_key="post_id")
+
+
 def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = posts_once(read_table(spark, tables_dir, "posts").where(F.col("lang") == "en"))
     tags, thresholds = read_table(spark, tables_dir, "tag_events"), read_table(spark, tables_dir, "thresholds")

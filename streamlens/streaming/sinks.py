@@ -76,3 +76,62 @@ def fan_out(df: DataFrame, outputs: dict[str, tuple[Callable[[DataFrame], DataFr
     once = df.checkpoint(eager=True)
     for transform, path in outputs.values():
         transform(once).write.mode("overwrite").parquet(path)
+
+
+def capped_stream(stream: DataFrame, order_cols: list[str], limit: int, write: Callable[[DataFrame, str], None],
+                  root: str, checkpoint: str, poll_seconds: float = 0.5, distinct_key: str | None = None):
+    """Write the first ``limit`` rows of a stream, in arrival order, then stop.
+
+    Arrival order is micro-batch order, then ``order_cols`` within a batch.
+    Each batch takes what is left of the limit (read from a log of rows
+    written by earlier batches, so a replayed batch takes the same rows),
+    writes it with ``write(rows, folder)`` into ``<root>/rows/batch=<id>`` and
+    logs its count.  The query is stopped once the limit is reached; the
+    limit is global, not per task.  With ``distinct_key``, a row whose key
+    was already taken (in this batch or an earlier one) is skipped; the
+    taken keys are kept in ``<root>/keys``.
+    """
+    import time
+
+    spark = stream.sparkSession
+    log_dir = f"{root}/log"
+
+    def written_before(batch_id: int) -> int:
+        try:
+            log = spark.read.schema("batch_id long, rows long").parquet(log_dir)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return 0
+        return log.where(F.col("batch_id") < batch_id).dropDuplicates(["batch_id"]) \
+            .agg(F.sum("rows")).first()[0] or 0
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        left = limit - written_before(batch_id)
+        taken = 0
+        if left > 0:
+            if distinct_key:
+                batch = batch.dropDuplicates([distinct_key])
+                try:
+                    seen = (spark.read.parquet(f"{root}/keys").where(F.col("batch") < batch_id)
+                            .select(distinct_key))
+                    batch = batch.join(seen, distinct_key, "left_anti")
+                except Exception as exc:
+                    if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                        raise
+            rows = batch.orderBy(*order_cols).limit(left).checkpoint(eager=True)
+            taken = rows.count()
+            if distinct_key:
+                rows.select(distinct_key).write.mode("overwrite").parquet(f"{root}/keys/batch={batch_id}")
+            write(rows, f"{root}/rows/batch={batch_id}")
+        spark.createDataFrame([(batch_id, taken)], "batch_id long, rows long").write.mode("append").parquet(log_dir)
+
+    query = (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    while query.isActive:
+        if written_before(1 << 62) >= limit:
+            query.stop()
+            break
+        time.sleep(poll_seconds)
+    query.awaitTermination()
+    return written_before(1 << 62)

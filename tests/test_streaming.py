@@ -141,3 +141,40 @@ def test_trending_stream_equals_batch_across_restart(spark, data_root, tmp_path)
     matched = sorted((r.window_start, r.post_id, r.pos, r.tag)
                      for r in batch_jobs.window_tag_match(spark, tables_dir).collect())
     assert posted == matched
+
+
+def test_capped_stream_stops_at_global_limit(spark, tmp_path):
+    from streamlens.streaming.sinks import capped_stream
+    landing = str(tmp_path / "landing")
+    for part in range(4):
+        rows = [(part * 100 + i, BASE + dt.timedelta(seconds=part * 100 + i)) for i in range(10)]
+        write_part(spark, rows, "post_id long, received_at timestamp", landing, f"p{part}")
+    stream = (spark.readStream.schema("post_id long, received_at timestamp").option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(landing))
+
+    def write(rows, folder):
+        rows.write.mode("overwrite").parquet(folder)
+
+    total = capped_stream(stream, ["received_at", "post_id"], 25, write, str(tmp_path / "out"),
+                          str(tmp_path / "ckpt"))
+    assert total == 25
+    got = sorted(r.post_id for r in spark.read.parquet(str(tmp_path / "out" / "rows")).collect())
+    assert got == sorted(list(range(0, 10)) + list(range(100, 110)) + list(range(200, 205)))
+
+
+def test_keyword_archive_stream_writes_first_records_once(spark, tmp_path):
+    from streamlens.plans.outputs import keyword_archive_stream
+    landing = str(tmp_path / "landing")
+    schema = "post_id long, received_at timestamp, lang string, text string"
+    chunks = [[(1, BASE, "en", "rain today"), (2, BASE, "es", "rain"), (3, BASE, "en", "dry")],
+              [(1, BASE, "en", "rain today"), (4, BASE + dt.timedelta(seconds=5), "en", "Coffee!"),
+               (5, BASE + dt.timedelta(seconds=6), "en", "music\nand more")],
+              [(6, BASE + dt.timedelta(seconds=9), "en", "rain again")]]
+    for i, rows in enumerate(chunks):
+        write_part(spark, rows, schema, landing, f"p{i}")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(landing))
+    total = keyword_archive_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), limit=3)
+    assert total == 3
+    back = spark.read.option("lineSep", "\n||\n").text(str(tmp_path / "out" / "rows")).collect()
+    assert sorted(r.value for r in back) == ["Coffee!", "music\nand more", "rain today"]
