@@ -78,7 +78,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, glob: str, posts_dir: s
     """
     schema = "file_name string, line_no bigint, line string"
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", 1).parquet(landing_dir))
+              .option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing_dir))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         posts, bad = ingest_batch(batch)

@@ -57,11 +57,12 @@ def test_running_sum_resumes_after_restart(spark, tmp_path):
     assert first_run == 40
     write_part(spark, parts[2], READINGS, landing, "p2")
     running_sum_stream(schema_stream.parquet(landing), "source_id", "msgid", "value", out, ckpt).awaitTermination()
-    got = sorted((r.msgid, r.source_id, r.sum) for r in spark.read.parquet(out).collect())
-    want, totals = [], {}
+    got = sorted((r.msgid, r.source_id, r.sum, r.total) for r in spark.read.parquet(out).collect())
+    want, sums, totals = [], {}, {}
     for m, s, v, _ in rows:
-        totals[s] = totals.get(s, 0) + (v or 0)
-        want.append((m, s, totals[s]))
+        sums[s] = sums.get(s, 0) + (v or 0)
+        totals[s] = totals.get(s, 0) + sums[s]
+        want.append((m, s, sums[s], totals[s]))
     assert got == sorted(want)
 
 
@@ -178,3 +179,21 @@ def test_keyword_archive_stream_writes_first_records_once(spark, tmp_path):
     assert total == 3
     back = spark.read.option("lineSep", "\n||\n").text(str(tmp_path / "out" / "rows")).collect()
     assert sorted(r.value for r in back) == ["Coffee!", "music\nand more", "rain today"]
+
+
+def test_feed_ingest_stream_equals_batch(spark, data_root, tmp_path):
+    from streamlens.sources import feed
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "feed_lines.parquet"))
+    files_ = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    half = files_[len(files_) // 2]
+    landing = str(tmp_path / "landing")
+    lines.where(F.col("file_name") < half).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    lines.where(F.col("file_name") >= half).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    query = feed.ingest_stream(spark, landing, "*.parquet", str(tmp_path / "posts"), str(tmp_path / "rejects"),
+                               str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    posts, rejected = feed.ingest_batch(lines)
+    got = spark.read.parquet(str(tmp_path / "posts")).drop("batch")
+    assert got.count() == posts.count()
+    assert sorted(r.post_id for r in got.collect()) == sorted(r.post_id for r in posts.collect())
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == rejected.count()
