@@ -197,3 +197,31 @@ def test_feed_ingest_stream_equals_batch(spark, data_root, tmp_path):
     assert got.count() == posts.count()
     assert sorted(r.post_id for r in got.collect()) == sorted(r.post_id for r in posts.collect())
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == rejected.count()
+
+
+def test_delivery_batches_apply_once(spark, data_root, tmp_path):
+    from streamlens.plans import readings as jobs
+    from streamlens.streaming.state import BATCH_TOTALS, SnapshotStore, apply_delivery_batches, \
+        delivery_batches_stream
+    tables_dir = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(tables_dir, "readings.parquet"))
+    first = raw.where("attempt = 0")
+    replays = raw.where("attempt > 0")
+    cut = first.approxQuantile("batch_id", [0.5], 0.0)[0]
+    landing = str(tmp_path / "landing")
+    first.where(F.col("batch_id") < cut).coalesce(1).write.parquet(os.path.join(landing, "p0"))
+    first.where(F.col("batch_id") >= cut).coalesce(1).write.parquet(os.path.join(landing, "p1"))
+    replays.coalesce(1).write.parquet(os.path.join(landing, "p2"))
+    store = SnapshotStore(spark, str(tmp_path / "store"), BATCH_TOTALS)
+    stream = (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(landing))
+    delivery_batches_stream(stream, store, str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.batch_id, len(r.attempts), r.value_sum, r.stored) for r in store.latest().collect())
+    want = sorted(tuple(r) for r in jobs.idempotent_commit(spark, tables_dir).collect())
+    assert got == want
+    counts = sorted((r.batch_id, r["count"], r.total) for r in store.latest().collect())
+    assert counts == sorted(tuple(r) for r in jobs.global_count_by_batch(spark, tables_dir).collect())
+    last = store.last_committed()
+    apply_delivery_batches(store, spark.read.parquet(os.path.join(landing, "p2")), last)
+    again = sorted((r.batch_id, len(r.attempts), r.value_sum, r.stored) for r in store.latest().collect())
+    assert again == want
