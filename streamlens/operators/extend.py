@@ -77,8 +77,34 @@ def combine_by_key(df: DataFrame, key: str, value: str, start: Callable[[pd.Seri
 
 def per_group(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Run user code once on all rows of each group (for example a delivery
-    batch).  Each group is handed over whole, so groups must fit in memory."""
-    return df.groupBy(key).applyInPandas(fn, schema)
+    batch).  Each group is handed over whole, so a group must fit in memory.
+
+    Rows are hash-partitioned by key and sorted within partitions, then each
+    partition streams through one Arrow channel: a group is cut out as soon
+    as the next key starts, so many small groups cost one pandas call each
+    rather than one Arrow exchange each.
+    """
+    ordered = df.repartition(key).sortWithinPartitions(key)
+
+    def same(a, b) -> bool:
+        return (pd.isna(a) and pd.isna(b)) or a == b
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_key, pending = None, []
+        for pdf in batches:
+            done = []
+            for k, group in pdf.groupby(key, sort=False, dropna=False):
+                if pending and not same(k, open_key):
+                    done.append(fn(pd.concat(pending, ignore_index=True)))
+                    pending = []
+                open_key = k
+                pending.append(group)
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if pending:
+            yield fn(pd.concat(pending, ignore_index=True))
+
+    return ordered.mapInPandas(run, schema)
 
 
 def request_apply(requests: DataFrame, fn: Callable[[DataFrame], DataFrame],

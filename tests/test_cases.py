@@ -188,3 +188,22 @@ def test_text_record_round_trip(spark, tmp_path):
     df.select(F.col("text")).write.option("lineSep", "\n||\n").text(path)
     back = sorted(r.value for r in spark.read.option("lineSep", "\n||\n").text(path).collect())
     assert back == ["one line", "two\nlines"]
+
+
+def test_per_group_sees_each_group_whole(spark):
+    import pandas as pd
+
+    from streamlens.operators.extend import per_group
+    rows = [(k, i) for k, n in [(1, 1), (2, 7), (3, 2), (None, 4), (4, 11), (5, 3)] for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, v long")
+
+    def summary(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [int(pdf["v"].sum())]})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((r.k if r.k is not None else -1, r.n, r.s)
+                     for r in per_group(df, "k", summary, "k long, n long, s long").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == sorted([(1, 1, 0), (2, 7, 21), (3, 2, 1), (-1, 4, 6), (4, 11, 55), (5, 3, 3)])
