@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from streamlens.operators.ordered import cumulative
 
@@ -87,3 +88,30 @@ def cumulative_top_half(increments: DataFrame, lo: int, hi: int, word: str = "wo
               .join(F.broadcast(seen), "w"))
     return (ranked.where(F.col("rank") <= F.floor(F.col("_words") / fraction_den))
             .select("w", word, "count", F.col("rank").cast("int")))
+
+
+def first_n(df: DataFrame, order_cols: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order_cols`` order (all rows when fewer).
+
+    ``orderBy().limit(n)`` sends up to ``n`` rows from every task to one
+    merging task, which does not hold for a large ``n`` over many
+    partitions.  Instead, approximate quantiles of the first order column
+    propose cut-offs, one counting pass picks the smallest cut-off with at
+    least ``n`` rows at or below it, and only those rows are sorted.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    first = order_cols[0]
+    total = df.count()
+    if total <= n:
+        return df
+    key = F.unix_micros(first) if isinstance(df.schema[first].dataType, TimestampType) else F.col(first)
+    keyed = df.withColumn("_cut", key.cast("double"))
+    share = n / total
+    probs = sorted({min(1.0, share * f) for f in (1.0, 1.02, 1.1, 1.5, 2.0, 4.0)} | {1.0})
+    cuts = keyed.approxQuantile("_cut", probs, 0.001)
+    counts = keyed.agg(*[F.sum(F.when(F.col("_cut") <= c, 1).otherwise(0)).alias(f"c{i}")
+                         for i, c in enumerate(cuts)]).first()
+    cut = next(c for i, c in enumerate(cuts) if counts[f"c{i}"] >= n)
+    head = keyed.where(F.col("_cut") <= cut).drop("_cut")
+    return head.orderBy(*order_cols).limit(n)

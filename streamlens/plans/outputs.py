@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.timing import index_start
 from streamlens.operators import filters
 from streamlens.operators import trending as TR
-from streamlens.operators.ranking import cumulative_top_half
+from streamlens.operators.ranking import cumulative_top_half, first_n
 from streamlens.plans.posts import KEYWORDS
 from streamlens.session import work_dir
 from streamlens.sources import feed
@@ -51,8 +51,7 @@ def keyword_archive(spark: SparkSession, tables_dir: str, keywords: Sequence[str
     matched = posts.where(F.col("text").isNotNull())
     if keywords:
         matched = filters.keep_keywords(matched, list(keywords))
-    first = matched.orderBy("received_at", "post_id").limit(limit).select(
-        "post_id", "received_at", "text")
+    first = first_n(matched.select("post_id", "received_at", "text"), ["received_at", "post_id"], limit)
     sinks.write_text_files(first, "text", work_dir(spark, "keyword_archive") + "/records", line_sep=RECORD_END)
     return first.select("post_id", "received_at", F.concat("text", F.lit(RECORD_END)).alias("record"))
 

@@ -15,7 +15,7 @@ from streamlens.functions import text as T
 from streamlens.functions.timing import bucket_index, index_start
 from streamlens.operators import extend, filters
 from streamlens.operators.ordered import cumulative, span_of
-from streamlens.operators.ranking import cumulative_top_half, top_n_per_group
+from streamlens.operators.ranking import cumulative_top_half, first_n, top_n_per_group
 from streamlens.operators.windows import rolling_count as rolling
 from streamlens.operators.windows import sliding_from_slots, slot_counts as slots_of
 from streamlens.sources.tables import posts_once, read_table
@@ -177,8 +177,8 @@ def union_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_limit(spark: SparkSession, tables_dir: str, limit: int = 500_000) -> DataFrame:
     """The first ``limit`` post rows by arrival (repeats count), a global limit."""
-    posts = read_table(spark, tables_dir, "posts")
-    return posts.orderBy("received_at", "post_id").limit(limit).select("post_id", "received_at", "text")
+    posts = read_table(spark, tables_dir, "posts").select("post_id", "received_at", "text")
+    return first_n(posts, ["received_at", "post_id"], limit)
 
 
 def stream_tap(spark: SparkSession, tables_dir: str) -> DataFrame:

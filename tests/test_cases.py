@@ -207,3 +207,13 @@ def test_per_group_sees_each_group_whole(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == sorted([(1, 1, 0), (2, 7, 21), (3, 2, 1), (-1, 4, 6), (4, 11, 55), (5, 3, 3)])
+
+
+@pytest.mark.parametrize("n", [1, 7, 50, 199, 200, 500])
+def test_first_n_matches_sorted_limit(spark, n):
+    from streamlens.operators.ranking import first_n
+    rows = [(i % 37, BASE + dt.timedelta(seconds=(i * 7919) % 101)) for i in range(200)]
+    df = spark.createDataFrame(rows, "post_id long, received_at timestamp")
+    got = sorted(tuple(r) for r in first_n(df, ["received_at", "post_id"], n).collect())
+    want = sorted(sorted(rows, key=lambda r: (r[1], r[0]))[:n])
+    assert got == want
