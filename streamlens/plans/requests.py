@@ -41,7 +41,10 @@ def _reach_edges(spark: SparkSession, tables_dir: str):
 def url_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct followers of all accounts that posted each requested URL."""
     requests, by_url, follows = _reach_edges(spark, tables_dir)
-    reached = (by_url.join(follows.distinct(), "user_id")
+    # Only edges into posters of a requested URL matter; repeated edges are
+    # absorbed by the distinct count.
+    edges = follows.join(by_url.select("user_id").distinct(), "user_id", "left_semi")
+    reached = (by_url.join(edges, "user_id")
                .groupBy("url").agg(F.count_distinct("follower_id").alias("reach")))
     return (requests.join(reached, "url", "left")
             .select("request_id", "url", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))
