@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 
 def fold_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -32,8 +32,15 @@ def fold_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cols = df.columns
     parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     ordered = parted.sortWithinPartitions(*keys, *order)
-    out_schema = schema if isinstance(schema, StructType) else None
-    out_names = [f.name for f in out_schema.fields] if out_schema else None
+    out_schema = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
+    out_names = [f.name for f in out_schema.fields]
+
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=out_names)
+        for name in out_names:
+            if out[name].isna().all():
+                out[name] = pd.Series([None] * len(out), dtype=object)
+        return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -48,11 +55,11 @@ def fold_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     current, state = k, make_state()
                 out.extend(step(state, row))
             if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=out_names)
+                yield frame(out)
                 out = []
         if current is not None and finish is not None:
             out.extend(finish(state, current))
         if out:
-            yield pd.DataFrame(out, columns=out_names)
+            yield frame(out)
 
     return ordered.mapInPandas(run, schema)
