@@ -19,8 +19,9 @@ def _checked(df: DataFrame, key: str, count: str) -> DataFrame:
     """Fail the job on a null key or a negative count (checked lazily, per row)."""
     bad_key = F.raise_error(F.lit(f"ranking key {key} is null"))
     bad_count = F.raise_error(F.concat(F.lit(f"ranking count {count} is negative: "), F.col(count).cast("string")))
-    return (df.withColumn(key, F.when(F.col(key).isNull(), bad_key.cast(df.schema[key].dataType)).otherwise(F.col(key)))
-            .withColumn(count, F.when(F.col(count) < 0, bad_count.cast(df.schema[count].dataType)).otherwise(F.col(count))))
+    key_type, count_type = df.schema[key].dataType, df.schema[count].dataType
+    return (df.withColumn(key, F.when(F.col(key).isNull(), bad_key.cast(key_type)).otherwise(F.col(key)))
+            .withColumn(count, F.when(F.col(count) < 0, bad_count.cast(count_type)).otherwise(F.col(count))))
 
 
 def top_n(df: DataFrame, key: str, count: str, n: int, extra: Sequence[str] = ()) -> DataFrame:

@@ -235,8 +235,9 @@ def stateful_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running value sum per source in msgid order (the state a restart resumes)."""
     cols = ["msgid", "source_id", "value"]
     once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
-    return cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))},
-                      keys=["source_id"], span=_msgid_span(spark, tables_dir)).select("msgid", "source_id", F.col("sum").cast("long"))
+    sums = cumulative(once, ["msgid"], {"sum": ("sum", F.coalesce("value", F.lit(0)))},
+                      keys=["source_id"], span=_msgid_span(spark, tables_dir))
+    return sums.select("msgid", "source_id", F.col("sum").cast("long"))
 
 
 def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> DataFrame:
@@ -252,6 +253,7 @@ def late_data(spark: SparkSession, tables_dir: str, lag_seconds: int = 5) -> Dat
 def event_time_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value sums in 5 s windows every 3 s by event time, late readings ignored."""
     from streamlens.operators.windows import drop_late, sliding_sum
-    kept = drop_late(readings_once(_readings(spark, tables_dir), ["msgid", "ts", "value"]).select("msgid", "ts", "value"), 5,
-                     span=_msgid_span(spark, tables_dir))
+    cols = ["msgid", "ts", "value"]
+    once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
+    kept = drop_late(once, 5, span=_msgid_span(spark, tables_dir))
     return sliding_sum(kept, "ts", "value", length=5, slide=3)
