@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import STOP_WORDS, normalized_words
 from streamlens.functions.timing import MICROS
+from streamlens.operators.sizing import broadcast_if_small
 
 
 def keep_language(posts: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
@@ -62,8 +63,10 @@ def versions_in_force(items: DataFrame, ts: str, versions: DataFrame,
     last = F.least(F.coalesce(b_of(F.col("_until")), F.lit(hi)), F.lit(hi))
     covered = spans.select("version", "valid_from", "_until", F.explode(
         F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))).alias("_vb"))
+    # One row per version and hour covered: sized by the time span, checked
+    # before it is broadcast.
     joined = items.withColumn("_b", b_of(F.col(ts))).join(
-        covered,
+        broadcast_if_small(covered),
         on=[F.col("_b") == F.col("_vb"), F.col(ts) >= F.col("valid_from"),
             F.col("_until").isNull() | (F.col(ts) < F.col("_until"))],
         how="left")

@@ -16,15 +16,9 @@ from streamlens.functions import text as T
 from streamlens.functions.timing import bucket_index, index_start
 from streamlens.operators.ordered import cumulative
 from streamlens.operators.ranking import cumulative_top_half
+from streamlens.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 
 WINDOW_SECONDS = 30
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave the
-    join to the planner (a shuffle join, split by AQE when skewed)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def window_tags(tag_events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
