@@ -217,3 +217,20 @@ def test_first_n_matches_sorted_limit(spark, n):
     got = sorted(tuple(r) for r in first_n(df, ["received_at", "post_id"], n).collect())
     want = sorted(sorted(rows, key=lambda r: (r[1], r[0]))[:n])
     assert got == want
+
+
+def test_percentile_by_rank_equals_percentile_disc(spark):
+    import random
+
+    from streamlens.operators.quantiles import fractions, percentile_by_rank
+    rng = random.Random(5)
+    rows = [(i, g, float(rng.choice([1, 2, 2, 3, 5, 8, 13, 100]) + rng.random() // 1))
+            for i, g in enumerate([0] * 400 + [1] * 7 + [2])]
+    df = spark.createDataFrame(rows, "id long, g long, v double")
+    got = {r.g: (r.p50, r.p99, r.p999) for r in percentile_by_rank(
+        df, "g", "v", "id", fractions([("p50", 0.5), ("p99", 0.99), ("p999", 0.999)]), rows_per_range=9).collect()}
+    want = {r.g: (r.a, r.b, r.c) for r in df.groupBy("g").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").alias("a"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)").alias("b"),
+        F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY v)").alias("c")).collect()}
+    assert got == want
