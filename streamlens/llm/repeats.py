@@ -142,15 +142,18 @@ def _windows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated(windows: DataFrame, counters: int) -> DataFrame:
-    """(doc_id, place) of the windows that also start in a document with a smaller doc_id."""
+    """(doc_id, place) of the windows that also start in a document with a smaller doc_id.
+
+    Windows of frequent hashes know their first document from a broadcast
+    table, so the shuffle may spread them over all tasks.
+    """
     key = ["hash", "more"]
     frequent = hot_keys(windows, "hash", counters, windows.count())
     first = windows.join(F.broadcast(frequent), "hash").groupBy(*key).agg(F.min("doc_id").alias("first"))
-    settled = windows.join(F.broadcast(first), key)
-    rest = windows.join(F.broadcast(frequent), "hash", "left_anti").withColumn(
-        "first", F.min("doc_id").over(Window.partitionBy(*key)))
-    return settled.select("doc_id", "place", "first").unionByName(rest.select("doc_id", "place", "first")) \
-        .where("doc_id > first").select("doc_id", "place")
+    spread = F.when(F.col("first").isNotNull(), F.col("doc_id"))
+    return (windows.join(F.broadcast(first), key, "left").withColumn("spread", spread)
+            .withColumn("first", F.coalesce("first", F.min("doc_id").over(Window.partitionBy(*key, "spread"))))
+            .where("doc_id > first").select("doc_id", "place"))
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH, rounds: int = ROUNDS, counters: int = COUNTERS) -> DataFrame:
