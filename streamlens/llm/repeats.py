@@ -166,8 +166,9 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, rounds: int = ROUNDS,
     known = docs.where("doc_id is not null")
     plain = F.trim(F.regexp_replace(text_of(), WHITE, " "))
     texts = written(known.select("doc_id", part_of().alias("part"), F.size(white_words(text_of())).alias("n_words"),
-                                 F.unhex(F.sha2(plain, 256)).alias("digest")).where(F.col("n_words") >= length), "texts")
-    copied = written(texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                                 F.unhex(F.sha2(plain, 256)).alias("digest")), "texts")
+    long_enough = F.col("n_words") >= length
+    copied = written(texts.where(long_enough).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .where("first < last").select("digest", "first"), "copied")
     texts = texts.join(copied, "digest", "left").withColumn("whole", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
 
@@ -183,8 +184,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, rounds: int = ROUNDS,
             pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
     # A doc_id that several rows share says nothing about which of them a symbol is from.
-    rows = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_or("whole").alias("any_whole"),
-                                       F.collect_list(F.struct("part", "n_words", "whole")).alias("texts"))
+    rows = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.collect_list(F.when(long_enough, F.struct("part", "n_words", "whole"))).alias("texts"))
     checked = written(
         rows.join(unique, "doc_id", "left")
         .select("doc_id", "rows", F.when(F.col("rows") == 1, F.col("places")).alias("places"), F.explode("texts").alias("t"))
