@@ -45,7 +45,7 @@ def split_space(text, empties: str = "trim_trailing") -> Column:
     if empties == "keep":
         return F.split(t, " ", -1)
     if empties == "trim_trailing":
-        trimmed = F.regexp_replace(t, " +$", "")
+        trimmed = F.regexp_replace(t, r" +\z", "")
         return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
             F.split(trimmed, " ", -1))
     if empties == "drop":

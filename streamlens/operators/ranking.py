@@ -91,28 +91,40 @@ def cumulative_top_half(increments: DataFrame, lo: int, hi: int, word: str = "wo
             .select("w", word, "count", F.col("rank").cast("int")))
 
 
-def first_n(df: DataFrame, order_cols: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order_cols`` order (all rows when fewer).
+def first_n(df: DataFrame, order_cols: Sequence[str], n: int, buckets: int = 1000) -> DataFrame:
+    """The first ``n`` rows in ``order_cols`` order, nulls first (all rows when fewer).
 
     ``orderBy().limit(n)`` sends up to ``n`` rows from every task to one
-    merging task, which does not hold for a large ``n`` over many
-    partitions.  Instead, approximate quantiles of the first order column
-    propose cut-offs, one counting pass picks the smallest cut-off with at
-    least ``n`` rows at or below it, and only those rows are sorted.
+    merging task, which does not hold for a large ``n`` over many partitions.
+    Instead, rows are counted in equal ranges of the first order column (a
+    timestamp or integer), the range that crosses ``n`` is counted again in
+    finer ones until it holds few rows or one value, and only that range is
+    sorted.  Rows before it are taken as they are.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     first = order_cols[0]
-    total = df.count()
-    if total <= n:
-        return df
-    key = F.unix_micros(first) if isinstance(df.schema[first].dataType, TimestampType) else F.col(first)
-    keyed = df.withColumn("_cut", key.cast("double"))
-    share = n / total
-    probs = sorted({min(1.0, share * f) for f in (1.0, 1.02, 1.1, 1.5, 2.0, 4.0)} | {1.0})
-    cuts = keyed.approxQuantile("_cut", probs, 0.001)
-    counts = keyed.agg(*[F.sum(F.when(F.col("_cut") <= c, 1).otherwise(0)).alias(f"c{i}")
-                         for i, c in enumerate(cuts)]).first()
-    cut = next(c for i, c in enumerate(cuts) if counts[f"c{i}"] >= n)
-    head = keyed.where(F.col("_cut") <= cut).drop("_cut")
-    return head.orderBy(*order_cols).limit(n)
+    key = F.unix_micros(first) if isinstance(df.schema[first].dataType, TimestampType) else F.col(first).cast("long")
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return df.orderBy(*order_cols).limit(n)
+    before = df.where(key.isNull()).count()
+    if before >= n:
+        return df.where(key.isNull()).orderBy(*order_cols).limit(n)
+    while True:
+        width = (high - low) // buckets + 1
+        counts = dict(df.where(key.between(low, high)).groupBy(F.floor((key - low) / width)).count().collect())
+        crossing = None
+        for bucket in sorted(counts):
+            if before + counts[bucket] >= n:
+                crossing = bucket
+                break
+            before += counts[bucket]
+        if crossing is None:
+            return df
+        low, high = low + crossing * width, min(high, low + (crossing + 1) * width - 1)
+        if width == 1 or counts[crossing] <= max(buckets, n // buckets):
+            break
+    settled = df.where(key.isNull() | (key < low))
+    return settled.unionByName(df.where(key.between(low, high)).orderBy(*order_cols).limit(n - before))
+

@@ -49,16 +49,18 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: i
 def counter_deltas(metrics: DataFrame, names=("acked", "failed")) -> DataFrame:
     """Per worker and cumulative counter: the increase since the previous report.
 
-    A drop (a restart) or a worker's first report counts the value itself.
+    A drop (a restart) or a worker's first report counts the value itself; a
+    null report has no delta and does not interrupt the count.
     Reports sharing a timestamp are taken in value order, so repeated
     reports give the same deltas however the rows were stored.
     """
     counters = metrics.where(F.col("metric").isin(list(names)))
-    with_prev = lag_over(counters, ["worker", "metric"], ["ts", "value"], "value", 1, "_prev",
+    with_prev = lag_over(counters.where("value is not null"), ["worker", "metric"], ["ts", "value"], "value", 1, "_prev",
                          span=span_of(metrics, "ts"))
     prev = F.col("_prev")
     delta = F.when(prev.isNull() | (F.col("value") < prev), F.col("value")).otherwise(F.col("value") - prev)
-    return with_prev.withColumn("delta", delta).drop("_prev")
+    missing = counters.where("value is null").withColumn("delta", F.lit(None).cast("double"))
+    return with_prev.withColumn("delta", delta).drop("_prev").unionByName(missing)
 
 
 def throughput_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

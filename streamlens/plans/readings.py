@@ -205,10 +205,11 @@ def top_n_merge(spark: SparkSession, tables_dir: str, n: int = 10, rankers: int
 
 def udaf_combiner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user's associative aggregate (start, combine, zero) per source: a sum."""
-    once = readings_once(_readings(spark, tables_dir), ["source_id", "value"]).select("source_id", "value")
+    once = readings_once(_readings(spark, tables_dir), ["source_id", "value"]) \
+        .select("source_id", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
     return extend.combine_by_key(
         once, "source_id", "value",
-        start=lambda v: v.fillna(0).astype("int64"),
+        start=lambda v: v,
         combine=lambda a, b: a + b,
         zero=0, out="total")
 
@@ -218,15 +219,17 @@ def udf_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     import pandas as pd
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        vals = pdf["value"].dropna()
+        vals = pdf.loc[pdf["known"], "value"]
         avg = None
         if not vals.empty:
-            total = int(vals.astype("int64").sum())
+            total = int(vals.sum())
             avg = abs(total) // len(vals) * (1 if total >= 0 else -1)
         return pd.DataFrame({"batch_id": [int(pdf["batch_id"].iloc[0])], "rows": [len(pdf)],
                              "sources": [int(pdf["source_id"].nunique())], "avg": [avg]})
 
-    content = batches.batch_content(_readings(spark, tables_dir)).select("batch_id", "source_id", "value")
+    content = batches.batch_content(_readings(spark, tables_dir)).select(
+        "batch_id", "source_id", F.coalesce("value", F.lit(0)).cast("long").alias("value"),
+        F.col("value").isNotNull().alias("known"))  # a null would turn the batch's integers into doubles
     return extend.per_group(content, "batch_id", summarize,
                             "batch_id long, rows long, sources long, avg long")
 

@@ -1,4 +1,4 @@
-WITH m AS (SELECT worker, metric, ts, value, lag(value) OVER (PARTITION BY worker, metric ORDER BY ts, value) AS prev
+WITH m AS (SELECT worker, metric, ts, value, lag(value IGNORE NULLS) OVER (PARTITION BY worker, metric ORDER BY ts, value) AS prev
            FROM worker_metrics WHERE metric IN ('acked', 'failed')),
 d AS (SELECT worker, metric, ts, CASE WHEN prev IS NULL OR value < prev THEN value ELSE value - prev END AS delta,
       floor(epoch_us(ts) / 30000000)::BIGINT AS i FROM m),
