@@ -10,8 +10,8 @@ its own, and ids decode by the inverse table.  Nothing is trained.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Byte b is written as character 256 + b: printable, and none is special to sentencepiece.
 SHIFT = {b: 256 + b for b in range(256)}
-CACHED = 200_000
-CACHED_CHARS = 64
+HELD_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -60,26 +59,27 @@ def bpe_model(pieces: list[bytes]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts; ids of short pre-tokens are remembered, up to a fixed number."""
+    """Encodes texts; the ids of pre-tokens are remembered, up to a number of characters."""
 
     def __init__(self, model: bytes, pattern: str = PATTERN) -> None:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
-    def _ids(self, tokens: list[str]) -> list[list[int]]:
+    def _learn(self, tokens: list[str]) -> None:
         rows = self.processor.encode([shown(t.encode("utf-8")) for t in tokens], num_threads=1)
-        return [[i - 1 for i in row] for row in rows]
+        self.known.update(zip(tokens, (array("i", row).tobytes() for row in rows)))
+        self.held += sum(map(len, tokens))
 
     def encode(self, text: str) -> np.ndarray:
         tokens = self.split(text)
-        if len(self.known) > CACHED:
-            self.known.clear()
-        new = list({t for t in tokens if t not in self.known})
-        ids = dict(zip(new, self._ids(new))) if new else {}
-        self.known.update((t, row) for t, row in ids.items() if len(t) <= CACHED_CHARS)
-        table = self.known if all(len(t) <= CACHED_CHARS for t in new) else {**ids, **{t: self.known[t] for t in set(tokens) - ids.keys()}}
-        return np.fromiter(chain.from_iterable(map(table.__getitem__, tokens)), np.int32)
+        if self.held > HELD_CHARS:
+            self.known, self.held = {}, 0
+        new = set(tokens).difference(self.known)
+        if new:
+            self._learn(list(new))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), np.int32) - 1
 
 
 def encode_column(text: str | Column, pieces: list[bytes], pattern: str = PATTERN) -> Column:
@@ -92,7 +92,7 @@ def encode_column(text: str | Column, pieces: list[bytes], pattern: str = PATTER
         for batch in batches:
             rows = [encoder.encode(text.as_py() or "") for text in batch]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32)))
     return run(text)
 
 
