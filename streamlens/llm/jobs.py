@@ -11,7 +11,7 @@ from streamlens.session import work_dir
 from streamlens.sources.tables import read_table
 
 from . import byte_bpe, chat, exact, licenses, mixing, quality_model, quality_rules, repeats, simhash, warc
-from .common import text_of
+from .common import text_of, written
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 ACCEPT = 0.3
@@ -73,14 +73,15 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as web archives and list them as read back."""
     path = f"{work_dir(spark, 'archives')}/warc"
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
-    read = warc.read_archives(spark, path).select(
-        F.col("name").try_cast("long").alias("page_id"), "kind", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), F.regexp_extract("refers", r"^urn:page:(-?\d+)$", 1).try_cast("long").alias("refers_to"))
-    originals = read.where("kind = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.first("payload_bytes").alias("first_bytes"), F.first("payload_digest").alias("first_digest"))
-    return read.join(originals, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "first_digest").alias("payload_digest"), F.col("kind").alias("record_type"), "refers_to")
+    read = written(warc.read_archives(spark, path).select(
+        F.col("name").try_cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("kind").alias("record_type"),
+        F.regexp_extract("refers", r"^urn:page:(-?\d+)$", 1).try_cast("long").alias("refers_to")), "pages")
+    responses, revisits = read.where("record_type = 'response'"), read.where("record_type = 'revisit'")
+    named = revisits.select(F.col("refers_to").alias("page_id")).distinct()
+    originals = written(responses.join(named, "page_id", "left_semi").dropDuplicates(["page_id"]).select(
+        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"), "originals")
+    return responses.unionByName(revisits.drop("payload_bytes", "payload_digest").join(originals, "refers_to", "left"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """License scan, quality rules and model, chat format, byte-level BPE, archives and mixing."""
 
-import base64
 import gzip
 import hashlib
 import math
@@ -129,6 +128,15 @@ def test_archives_read_back(spark, tmp_path):
     assert [r.refers for r in got if r.kind == "revisit"] == ["urn:page:3"]
 
 
+def test_pages_listed_from_archives(spark, tables):
+    long = "<p>same</p>" * 20
+    rows = [(4, "u", long), (2, "u", long), (9, "u", long), (2, "u", long), (5, "u", None), (6, "u", "short"), (7, "u", "short")]
+    got = jobs.web_archive(spark, tables(pages=(rows, "page_id long, url string, html string")))
+    want = [(i, len(h or ""), hashlib.sha256((h or "").encode()).hexdigest(), "revisit" if i in (4, 9) else "response",
+             2 if i in (4, 9) else None) for i, _, h in rows]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_foreign_archive_with_lost_and_scattered_segments(spark, tmp_path):
     """An archive of one gzip member per record, segments out of order, one of them missing."""
     message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + warc.chunked(b"0123456789" * 9, 7)
