@@ -33,7 +33,7 @@ from .recompression import WordNames, mix, recompress
 LENGTH = 50
 ROUNDS = 7
 COUNTERS = 20_000
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 16
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
