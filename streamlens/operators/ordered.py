@@ -168,7 +168,8 @@ def lag_over(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], col:
              .groupBy(*keys, _RANGE)
              .agg(F.array_sort(F.collect_list(F.struct(F.col("_i"), F.col(col).alias("v")))).alias("_tail"))
              .select(*keys, _RANGE, F.transform("_tail", lambda t: t["v"]).alias("_tail")))
-    before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # Every stored range has a row at least, so ``offset`` ranges hold enough.
+    before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(-offset, -1)
     carried = tails.select(*keys, _RANGE, F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
     joined = staged.join(carried, [*keys, _RANGE], "left")
     n_carry = F.coalesce(F.size("_carry"), F.lit(0))

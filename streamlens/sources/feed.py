@@ -5,7 +5,7 @@ A line is a post when it parses as a JSON object with an integer ``id``, a
 with an integer ``id``.  Everything else (deletion notices, empty,
 truncated or garbage lines) is rejected with a reason.  The schema is fixed,
 so parsing is one ``from_json`` per line, JVM-side, and unknown fields are
-ignored; a field of the wrong type reads as null without losing the line.
+ignored; an optional field of the wrong type reads as null without losing the line.
 """
 
 from __future__ import annotations
@@ -13,36 +13,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POST_JSON = ("id bigint, timestamp_ms string, text string, lang string, "
+POST_JSON = ("id bigint, timestamp_ms variant, text variant, lang string, "
              "user struct<id: bigint, screen_name: string, friends_count: bigint>, "
              "entities struct<hashtags: array<struct<text: string>>, urls: array<struct<expanded_url: string>>>")
 
 POST_COLUMNS = ["post_id", "ts", "user_id", "screen_name", "lang", "text", "friends_count", "hashtags", "urls"]
 
+# The last millisecond that a timestamp can hold.
+LAST_MS = (2**63 - 1) // 1000
+
+
+def _one_value(line: Column) -> Column:
+    """The line is a single JSON value: what follows a value may close an array or an object, never both."""
+    return (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+            & F.json_object_keys(F.concat(F.lit('{"of":'), line, F.lit("}"))).isNotNull())
+
+
+def _string(value: Column) -> Column:
+    """A JSON value's text if it is a string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _millis(p: Column) -> Column:
+    digits = _string(p["timestamp_ms"])
+    value = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
+    return F.when(value <= LAST_MS, value)
+
 
 def _reason(p: Column, line: Column) -> Column:
-    return (F.when(p.isNull() | (F.trim(line) == ""), F.lit("not json"))
+    return (F.when(p.isNull() | (F.trim(line) == "") | ~_one_value(line), F.lit("not json"))
             .when(F.get_json_object(line, "$.delete").isNotNull(), F.lit("deletion notice"))
             .when(p["id"].isNull(), F.lit("missing or non-integer id"))
-            .when(~F.coalesce(p["timestamp_ms"].rlike("^[0-9]+$"), F.lit(False)), F.lit("bad timestamp_ms"))
-            .when(p["text"].isNull(), F.lit("missing text"))
+            .when(_millis(p).isNull(), F.lit("bad timestamp_ms"))
+            .when(_string(p["text"]).isNull(), F.lit("missing text"))
             .when(p["user"]["id"].isNull(), F.lit("missing user id")))
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``reason`` (null for a valid post) and the typed post columns."""
-    p = F.from_json(F.col(line), POST_JSON)
+    p = F.from_json(F.col(line), POST_JSON, {"allowSingleQuotes": "false"})
     parsed = lines.withColumn("_p", p)
     q = F.col("_p")
     return parsed.select(
         *lines.columns,
         _reason(q, F.col(line)).alias("reason"),
         q["id"].alias("post_id"),
-        F.timestamp_millis(F.expr("try_cast(_p.timestamp_ms AS BIGINT)")).alias("ts"),
+        F.timestamp_millis(_millis(q)).alias("ts"),
         q["user"]["id"].alias("user_id"),
         q["user"]["screen_name"].alias("screen_name"),
         q["lang"].alias("lang"),
-        q["text"].alias("text"),
+        _string(q["text"]).alias("text"),
         q["user"]["friends_count"].alias("friends_count"),
         F.transform(q["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"),
         F.transform(q["entities"]["urls"], lambda u: u["expanded_url"]).alias("urls"))
