@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import STOP_WORDS, normalized_words
 from streamlens.functions.timing import MICROS
-from streamlens.operators.sizing import broadcast_if_small
 
 
 def keep_language(posts: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
@@ -38,7 +37,7 @@ def drop_stop_words(words: DataFrame, col: str = "word",
     return words.where((F.col(col) != "") & ~F.col(col).isin(list(stop_words)))
 
 
-def versions_in_force(items: DataFrame, ts: str, versions: DataFrame,
+def versions_in_force(items: DataFrame, ts: str, versions: DataFrame, latest: int | None = None,
                       bucket_seconds: int = 3600) -> DataFrame:
     """Attach the version in force at each row's ``ts`` (greatest valid_from <= ts).
 
@@ -46,6 +45,8 @@ def versions_in_force(items: DataFrame, ts: str, versions: DataFrame,
     spread over the time buckets they cover (a table sized by the time span,
     not by the data), rows join on their bucket, and a residual condition
     picks the version valid at ts.  Rows before the first version get null.
+    ``latest`` is the greatest ts in microseconds; pass it where it can be had
+    from a plain scan, else ``items`` is computed once more to find it.
     """
     # One row per version: a small table, ordered in one task.
     spans = (versions.select("version", "valid_from").distinct()
@@ -55,30 +56,29 @@ def versions_in_force(items: DataFrame, ts: str, versions: DataFrame,
     def b_of(c: Column) -> Column:
         return F.floor(F.unix_micros(c) / width).cast("long")
 
-    buckets = items.select(b_of(F.col(ts)).alias("_b")).distinct()
-    hi = buckets.agg(F.max("_b")).first()[0]
-    if hi is None:
+    if latest is None:
+        latest = items.agg(F.max(F.unix_micros(ts))).first()[0]
+    if latest is None:
         return items.withColumn("version", F.lit(None).cast("long"))
+    hi = latest // width
     first = b_of(F.col("valid_from"))
     last = F.least(F.coalesce(b_of(F.col("_until")), F.lit(hi)), F.lit(hi))
     covered = spans.select("version", "valid_from", "_until", F.explode(
         F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))).alias("_vb"))
-    # One row per version and hour covered: sized by the time span, checked
-    # before it is broadcast.
+    # One row per version and hour covered.
     joined = items.withColumn("_b", b_of(F.col(ts))).join(
-        broadcast_if_small(covered),
+        covered,
         on=[F.col("_b") == F.col("_vb"), F.col(ts) >= F.col("valid_from"),
             F.col("_until").isNull() | (F.col(ts) < F.col("_until"))],
         how="left")
     return joined.drop("_b", "_vb", "valid_from", "_until")
 
 
-def drop_blocked(words: DataFrame, ts: str, blocklist: DataFrame, col: str = "word") -> DataFrame:
-    """Drop words listed, exactly, in the blocklist version in force at ``ts``.
+def drop_blocked(words: DataFrame, blocklist: DataFrame, col: str = "word") -> DataFrame:
+    """Drop words listed, exactly, in the blocklist version that their row names in ``version``.
 
     A version whose only word is null is an empty list; before the first
     version nothing is blocked.
     """
-    versioned = versions_in_force(words, ts, blocklist)
     listed = blocklist.where(F.col("word").isNotNull()).select("version", F.col("word").alias(col)).distinct()
-    return versioned.join(listed, on=["version", col], how="left_anti").drop("version")
+    return words.join(listed, on=["version", col], how="left_anti").drop("version")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from streamlens.operators.ordered import cumulative
+from streamlens.operators.sizing import broadcast_span
 
 
 def _checked(df: DataFrame, key: str, count: str) -> DataFrame:
@@ -83,10 +84,9 @@ def cumulative_top_half(increments: DataFrame, lo: int, hi: int, word: str = "wo
     windows = spark.range(lo, hi + 1).withColumnRenamed("id", "w")
     seen = cumulative(windows.join(first_seen, "w", "left").select("w", F.coalesce("_new", F.lit(0)).alias("_new")),
                       ["w"], {"_words": ("sum", F.col("_new"))}, span=(lo, hi, hi - lo + 1)).select("w", "_words")
-    # ``seen`` has one row per reported window: bounded by the time span.
     ranked = (spread.withColumn("rank", F.row_number().over(
         Window.partitionBy("w").orderBy(F.col("count").desc(), F.col(word).asc())))
-              .join(F.broadcast(seen), "w"))
+              .join(broadcast_span(seen, lo, hi), "w"))
     return (ranked.where(F.col("rank") <= F.floor(F.col("_words") / fraction_den))
             .select("w", word, "count", F.col("rank").cast("int")))
 

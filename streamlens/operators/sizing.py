@@ -1,14 +1,16 @@
-"""Size checks before broadcasting a join side."""
+"""Broadcasting tables that hold one short row per time window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+SPAN_ROWS = 2_000_000  # some 32 MB of window numbers with a value
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave the
-    join to the planner (a shuffle join, split by AQE when skewed)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_span(df: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Broadcast ``df``, which has one row per number from ``lo`` to ``hi``, if that bounds its size.
+
+    A longer span (one stray timestamp is enough) leaves the join to the planner.
+    """
+    return F.broadcast(df) if hi - lo + 1 <= SPAN_ROWS else df

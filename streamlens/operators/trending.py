@@ -16,7 +16,7 @@ from streamlens.functions import text as T
 from streamlens.functions.timing import bucket_index, index_start
 from streamlens.operators.ordered import cumulative
 from streamlens.operators.ranking import cumulative_top_half
-from streamlens.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+from streamlens.operators.sizing import broadcast_span
 
 WINDOW_SECONDS = 30
 
@@ -67,9 +67,7 @@ def above_threshold(posts: DataFrame, thresholds: DataFrame, seconds: int = WIND
     if lo is None:
         return windowed.withColumn("threshold", F.lit(0)).where(F.col("friends_count") > 0)
     per_window = window_thresholds(thresholds, lo, hi, seconds)
-    # One row per window in the span, and the span bounds the count.
-    schedule = F.broadcast(per_window) if hi - lo + 1 <= BROADCAST_ROWS else per_window
-    return windowed.join(schedule, "w").where(F.col("friends_count") > F.col("threshold"))
+    return windowed.join(broadcast_span(per_window, lo, hi), "w").where(F.col("friends_count") > F.col("threshold"))
 
 
 def tag_matches(posts: DataFrame, tag_events: DataFrame, thresholds: DataFrame,
@@ -82,7 +80,7 @@ def tag_matches(posts: DataFrame, tag_events: DataFrame, thresholds: DataFrame,
     """
     english = posts.where(F.col("lang") == "en")
     qualified = above_threshold(english, thresholds, seconds, span)
-    tags = broadcast_if_small(window_tags(tag_events, seconds).withColumnRenamed("w", "_tw"))
+    tags = window_tags(tag_events, seconds).withColumnRenamed("w", "_tw")
     hashtags = qualified.select("w", "post_id", "threshold", "text", *extra,
                                F.posexplode("hashtags").alias("pos", "hashtag"))
     low, tag = F.lower(F.col("hashtag")), F.col("tag")

@@ -153,9 +153,11 @@ def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised words not blocked by the blocklist version in force at the post's time."""
-    words = _run_words(_posts(spark, tables_dir), extra=["ts"])
     blocklist = read_table(spark, tables_dir, "blocklist")
-    return filters.drop_blocked(words, "ts", blocklist).select("post_id", "pos", "word")
+    latest = read_table(spark, tables_dir, "posts").agg(F.max(F.unix_micros("ts"))).first()[0]
+    posts = _posts(spark, tables_dir).select("post_id", "ts", "text")
+    words = _run_words(filters.versions_in_force(posts, "ts", blocklist, latest), extra=["version"])
+    return filters.drop_blocked(words, blocklist).select("post_id", "pos", "word")
 
 
 def blocklist_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

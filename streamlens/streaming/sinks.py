@@ -61,9 +61,10 @@ def write_per_window(df: DataFrame, window_col: str, path: str) -> None:
 
     With dynamic partition overwrite a rerun replaces a window's folder
     instead of appending to it, and leaves other windows untouched; a
-    window without rows gets no folder.
+    window without rows gets no folder.  Rows are brought together by window
+    first, so that a window gets few files; a very large one is still split.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", window_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(window_col).parquet(path))
 
 

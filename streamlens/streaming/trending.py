@@ -6,21 +6,22 @@ tagged stream.  Each micro-batch:
 1. stages its rows under ``stage/batch_id=<id>`` (overwritten on replay);
 2. closes every window whose end is at least ``lag_seconds`` behind the
    greatest event time staged so far;
-3. computes the closed windows with the batch operators, seeding each
-   word's count with the last committed cumulative counts, so a window is
-   counted once and counts stay cumulative;
-4. writes the closed windows' matched texts and trending words into one
-   folder per window (dynamic overwrite: a rerun replaces a folder);
-5. commits the new counts and the last closed window as snapshots of this
-   batch id (``streaming.state.SnapshotStore``).
-
-Rows for windows already closed are late and are left out.  After the input
-ends, ``close_all`` closes the remaining windows.
+3. opens closed windows again from the first one that a late row changes,
+   because counts are cumulative: that window's words count in all later ones;
+4. computes these windows with the batch operators, seeding each word's count
+   with the committed total, less what the reopened windows had added;
+5. writes the windows' matched texts and trending words below a folder of this
+   batch id, one folder per window, and commits which windows the batch holds.
+
+Readers (``words``, ``matched_posts``) take every window from the last batch
+that wrote it, so late rows are never left out, and a rerun replaces only its
+own batch's folders.  After the input ends, ``close_all`` closes the remaining
+windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.timing import bucket_index, index_start
@@ -28,12 +29,13 @@ from streamlens.operators import trending as TR
 from streamlens.operators.ranking import cumulative_top_half
 from streamlens.session import checkpoint_root
 from streamlens.sources.tables import posts_once
-from streamlens.streaming.sinks import write_per_window
 from streamlens.streaming.state import SnapshotStore
 
 UNION_SCHEMA = ("source string, ts timestamp, seq long, tag string, threshold int, post_id long, user_id long, "
                 "lang string, text string, friends_count long, hashtags array<string>")
 RECORD_END = "\n||\n"
+# Windows from_w to to_w were last written by batch_id, when the greatest event time was max_us.
+PARTS = "batch_id long, from_w long, to_w long, max_us long"
 
 
 def tagged_union(posts: DataFrame, tags: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -53,76 +55,99 @@ class TrendingState:
         self.spark, self.root, self.seconds = spark, root.rstrip("/"), seconds
         checkpoint_root(spark)
         self.counts = SnapshotStore(spark, f"{self.root}/counts", "word string, count long")
-        self.progress = SnapshotStore(spark, f"{self.root}/progress", "first_w long, last_w long")
-
-    @property
-    def posts_dir(self) -> str:
-        return f"{self.root}/matched_posts"
-
-    @property
-    def words_dir(self) -> str:
-        return f"{self.root}/words"
+        self.progress = SnapshotStore(spark, f"{self.root}/progress", PARTS)
 
     def staged(self, upto: int) -> DataFrame:
         return (self.spark.read.schema(UNION_SCHEMA + ", batch_id long").parquet(f"{self.root}/stage")
-                .where(F.col("batch_id") <= upto).drop("batch_id"))
+                .where(F.col("batch_id") <= upto))
 
     def advance(self, batch_id: int, lag_seconds: float, close_all: bool = False) -> None:
-        """Close the windows the watermark has passed and commit batch ``batch_id``."""
-        staged = self.staged(batch_id)
+        """Compute the windows that batch ``batch_id`` closes or changes, and commit it."""
         w = bucket_index("ts", self.seconds)
-        prev_id = self.progress.last_committed(before=batch_id)
-        prev = self.progress.read(prev_id).first()
-        bounds = staged.agg(F.min(w).alias("lo"), F.max(w).alias("hi"),
-                            F.max(F.unix_micros("ts")).alias("max_us")).first()
-        previous_counts = self.counts.read(self.counts.last_committed(before=batch_id))
-        if bounds["lo"] is None:
+        matters = (F.col("source") != "posts") | (F.col("lang") == "en")
+        new = self.staged(batch_id).where(F.col("batch_id") == batch_id).agg(
+            F.min(w).alias("first"), F.min(F.when(matters, w)).alias("changed"),
+            F.max(F.unix_micros("ts")).alias("max_us")).first()
+        parts = self.progress.read(self.progress.last_committed(before=batch_id))
+        old = parts.agg(F.min("from_w").alias("first"), F.max("to_w").alias("last"), F.max("max_us").alias("max_us")).first()
+        if new["first"] is None and old["first"] is None:
             return
-        first_w = prev["first_w"] if prev else bounds["lo"]
-        start = prev["last_w"] + 1 if prev else first_w
+        first = min(x["first"] for x in (old, new) if x["first"] is not None)
+        max_us = max(x["max_us"] for x in (old, new) if x["max_us"] is not None)
+        last = first - 1 if old["last"] is None else old["last"]
+        start = min(last + 1, last + 1 if new["changed"] is None else new["changed"])
+        if old["first"] is not None and first < old["first"]:
+            start = first
         width = self.seconds * 1_000_000
-        end = bounds["hi"] if close_all else (bounds["max_us"] - int(lag_seconds * 1_000_000)) // width - 1
-        if end < start:
-            self.counts.commit(batch_id, previous_counts)
-            self.progress.commit(batch_id, self.spark.createDataFrame(
-                [(first_w, start - 1)], "first_w long, last_w long"))
-            return
-        self._close(staged, first_w, start, end, previous_counts, batch_id)
-
-    def _close(self, staged: DataFrame, first_w: int, start: int, end: int, previous: DataFrame,
-               batch_id: int) -> None:
-        w = bucket_index("ts", self.seconds)
-        in_range = (w >= start) & (w <= end)
+        due = max_us // width if close_all else (max_us - int(lag_seconds * 1_000_000)) // width - 1
+        end = max(due, last)
+        counts = self.counts.read(self.counts.last_committed(before=batch_id))
+        if end >= start:
+            counts = self._close(batch_id, first, start, end, self._counts_before(start, last, counts, parts))
+        self.counts.commit(batch_id, counts)
+        earlier = parts.where((F.col("from_w") < start) & (F.col("from_w") <= F.col("to_w"))).withColumn(
+            "to_w", F.least("to_w", F.lit(start - 1)))
+        self.progress.commit(batch_id, earlier.unionByName(
+            self.spark.createDataFrame([(batch_id, start, end, max_us)], PARTS)))
+
+    def _counts_before(self, start: int, last: int, counts: DataFrame, parts: DataFrame) -> DataFrame:
+        """The committed counts without what windows from ``start`` on added to them."""
+        if start > last:
+            return counts
+        added = self._current("increments", "w long, word string, inc long", F.col("w"), parts)
+        undone = added.where(F.col("w") >= start).select("word", (-F.col("inc")).alias("count"))
+        return (counts.unionByName(undone).groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+                .where(F.col("count") > 0))
+
+    def _close(self, batch_id: int, first: int, start: int, end: int, before: DataFrame) -> DataFrame:
+        """Write windows ``start`` to ``end``; returns the counts through the last of them."""
+        staged = self.staged(batch_id)
+        in_range = ((F.col("ts") >= index_start(F.lit(start).cast("long"), self.seconds))
+                    & (F.col("ts") < index_start(F.lit(end + 1).cast("long"), self.seconds)))
         posts = posts_once(staged.where((F.col("source") == "posts") & (F.col("lang") == "en") & in_range)
                            .select("post_id", "ts", "user_id", "lang", "text", "friends_count", "hashtags"))
         tags = staged.where((F.col("source") == "tags") & in_range).select("seq", "ts", "tag")
         thresholds = staged.where(F.col("source") == "thresholds").select("seq", "ts", "threshold")
-        matches = TR.tag_matches(posts, tags, thresholds, self.seconds, span=(first_w, end)).checkpoint(eager=True)
-        seeds = previous.select(F.lit(start).cast("long").alias("w"), "word", F.col("count").alias("inc"))
-        incs = TR.trending_increments(matches).unionByName(seeds)
+        matches = TR.tag_matches(posts, tags, thresholds, self.seconds, span=(first, end)).checkpoint(eager=True)
+        self._folder(TR.trending_increments(matches), "increments", batch_id).save()
+        added = self.spark.read.schema("w long, word string, inc long").parquet(
+            f"{self.root}/increments/batch_id={batch_id}")
+        incs = added.unionByName(before.select(F.lit(start).cast("long").alias("w"), "word", F.col("count").alias("inc")))
         ranked = cumulative_top_half(incs, start, end)
         window_start = index_start("w", self.seconds).alias("window_start")
-        write_per_window(matches.select(window_start, "post_id", "pos", "tag",
-                                        F.concat(F.coalesce("text", F.lit("")), F.lit(RECORD_END)).alias("record")),
-                         "window_start", self.posts_dir)
-        write_per_window(ranked.select(window_start, "word", "count", "rank"), "window_start", self.words_dir)
-        totals = incs.groupBy("word").agg(F.sum("inc").cast("long").alias("count"))
-        self.counts.commit(batch_id, totals)
-        self.progress.commit(batch_id, self.spark.createDataFrame([(first_w, end)], "first_w long, last_w long"))
+        record = F.concat(F.coalesce("text", F.lit("")), F.lit(RECORD_END)).alias("record")
+        for name, rows in (("matched_posts", matches.select(window_start, "post_id", "pos", "tag", record)),
+                           ("words", ranked.select(window_start, "word", "count", "rank"))):
+            self._folder(rows.hint("rebalance", "window_start"), name, batch_id).partitionBy("window_start").save()
+        return incs.groupBy("word").agg(F.sum("inc").cast("long").alias("count"))
+
+    def _folder(self, rows: DataFrame, name: str, batch_id: int) -> DataFrameWriter:
+        return (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                .option("path", f"{self.root}/{name}/batch_id={batch_id}").format("parquet"))
+
+    def _current(self, name: str, schema: str, w: Column, parts: DataFrame) -> DataFrame:
+        """Rows of each window from the last batch that wrote it."""
+        rows = self.spark.read.schema(schema + ", batch_id long").parquet(f"{self.root}/{name}")
+        held = parts.withColumnRenamed("batch_id", "of")
+        return rows.join(held, (F.col("batch_id") == F.col("of")) & w.between(F.col("from_w"), F.col("to_w")), "left_semi")
+
+    def matched_posts(self) -> DataFrame:
+        """The committed matches, one row per window, post, hashtag and tag, with the post's text as a record."""
+        return self._current("matched_posts", "post_id long, pos int, tag string, record string, window_start timestamp",
+                             bucket_index("window_start", self.seconds), self.progress.latest()).drop("batch_id")
 
     def words(self) -> DataFrame:
         """The committed trending words, one row per window and word."""
-        out = self.spark.read.parquet(self.words_dir)
-        return out.select("window_start", (F.unix_micros("window_start") + self.seconds * 1_000_000)
-                          .alias("_e"), "word", "count", "rank") \
-            .select("window_start", F.timestamp_micros("_e").alias("window_end"), "word", "count", "rank")
+        w = bucket_index("window_start", self.seconds)
+        rows = self._current("words", "word string, count long, rank int, window_start timestamp", w, self.progress.latest())
+        return rows.select("window_start", index_start(w + 1, self.seconds).alias("window_end"), "word", "count", "rank")
 
 
 def trending_stream(stream: DataFrame, state: TrendingState, checkpoint: str, lag_seconds: float = 60,
                     trigger_once: bool = True):
     """Run the trending pipeline over a tagged union stream (see ``tagged_union``)."""
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state.root}/stage/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("source").parquet(f"{state.root}/stage/batch_id={batch_id}")
         state.advance(batch_id, lag_seconds)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)

@@ -109,11 +109,13 @@ def test_trending_stream_equals_batch_across_restart(spark, data_root, tmp_path)
     tables_dir = os.path.join(data_root, "sf0.001")
     names = {"posts": "posts", "tag_events": "tags", "thresholds": "thresholds"}
     frames = {t: spark.read.parquet(os.path.join(tables_dir, f"{t}.parquet")) for t in names}
+    # Posts land by arrival, so some come long after their window has closed.
+    order = {"posts": "received_at", "tag_events": "ts", "thresholds": "ts"}
     lo, hi = [v.timestamp() for v in frames["posts"].agg(F.min("ts"), F.max("ts")).first()]
     cuts = [lo + (hi - lo) * k / 3 for k in (1, 2)]
 
-    def chunk(df, k):
-        secs = F.unix_micros("ts") / 1e6
+    def chunk(df, k, by):
+        secs = F.unix_micros(by) / 1e6
         if k == 0:
             return df.where(secs < cuts[0])
         if k == 1:
@@ -122,7 +124,7 @@ def test_trending_stream_equals_batch_across_restart(spark, data_root, tmp_path)
 
     def land(k):
         for t in names:
-            chunk(frames[t], k).coalesce(1).write.parquet(str(tmp_path / "in" / t / f"chunk{k}"))
+            chunk(frames[t], k, order[t]).coalesce(1).write.parquet(str(tmp_path / "in" / t / f"chunk{k}"))
 
     def streams():
         return [spark.readStream.schema(frames[t].schema).option("maxFilesPerTrigger", 1)
@@ -135,10 +137,12 @@ def test_trending_stream_equals_batch_across_restart(spark, data_root, tmp_path)
     land(2)
     trending_stream(tagged_union(*streams()), state, str(tmp_path / "ckpt"), lag_seconds=0).awaitTermination()
     close_all(state)
+    late = chunk(frames["posts"], 2, "received_at").where((F.unix_micros("ts") / 1e6 < cuts[1] - 60) & (F.col("lang") == "en"))
+    assert late.count() > 0
     got = sorted(tuple(r) for r in state.words().collect())
     want = sorted(tuple(r) for r in batch_jobs.trending_words(spark, tables_dir).collect())
     assert got == want
-    posted = sorted((r.window_start, r.post_id, r.pos, r.tag) for r in spark.read.parquet(state.posts_dir).collect())
+    posted = sorted((r.window_start, r.post_id, r.pos, r.tag) for r in state.matched_posts().collect())
     matched = sorted((r.window_start, r.post_id, r.pos, r.tag)
                      for r in batch_jobs.window_tag_match(spark, tables_dir).collect())
     assert posted == matched
