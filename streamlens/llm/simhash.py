@@ -90,7 +90,8 @@ def stars(prints: np.ndarray, distance: int) -> tuple[list[int], list[int]]:
     while len(left) > 1:
         root, left, front = left[0], left[1:], [left[0]]
         while front and len(left):
-            near = np.bitwise_count(left ^ front.pop()) <= distance
+            # Of a signed number, bitwise_count counts the bits of its absolute value.
+            near = np.bitwise_count((left ^ front.pop()).view(np.uint64)) <= distance
             if near.any():
                 found = left[near]
                 left = left[~near]

@@ -83,6 +83,14 @@ def test_every_close_pair_meets_in_a_table():
     assert all((~sub & (1 << 64) - 1).bit_count() <= 12 for masks in second.values() for sub in masks)
 
 
+def test_stars_count_all_bits():
+    pair = lambda *bits: np.array([5, 5 ^ simhash.signed(sum(1 << b for b in bits))], np.int64)
+    for a in range(64):
+        for b in range(a):
+            assert simhash.stars(pair(a, b), 2) == ([5], pair(a, b)[1:].tolist())
+    assert simhash.stars(pair(61, 62, 63), 2) == ([], [])
+
+
 @pytest.mark.parametrize("most", [2, 4096])
 def test_near_links_join_all_close_fingerprints(spark, most):
     rng = random.Random(3)
