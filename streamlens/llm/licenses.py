@@ -2,8 +2,9 @@
 
 A text is read as words (digits, letters a-z after lower-casing A-Z, and any
 character outside ASCII).  Base phrases are counted wherever their words stand
-consecutively.  Beyond them, every block of text that contains at least a
-given share of a notice's distinct words is found by an exact join:
+consecutively.  Beyond them, a notice is found wherever a passage, of twice as
+many words as the longest notice at most, contains at least a given share of
+its distinct words.  An exact join finds the blocks of text that can have one:
 
 * words are ordered by the number of documents that have them, rarest first,
   counted over the whole corpus;
@@ -13,10 +14,10 @@ given share of a notice's distinct words is found by an exact join:
 * a block with fewer than ``need`` notice words is skipped (length filter),
   and so is a pair whose shared word stands too late in either order for
   ``need`` more to follow (positional filter);
-* what is left is compared in full.
+* in what is left, every passage of the block is compared in full.
 
-Blocks are windows of twice the longest notice that step by half their
-length, so every passage as long as a notice lies whole in one of them.
+Blocks are twice as long as the longest passage and step by half their length,
+so every passage lies whole in one of them, wherever it starts.
 """
 
 from __future__ import annotations
@@ -101,19 +102,23 @@ def notice_matches(spaced: DataFrame, notices: Mapping[str, str] = NOTICES,
         index += [(word, i, label, own, need) for i, word in enumerate(own[:len(own) - need + 1])]
     keys = spaced.sparkSession.createDataFrame(
         index, "word string, place int, label string, own array<string>, need int")
-    step = max(map(len, parts.values()))
+    passage = 2 * max(map(len, parts.values()))
     rare = F.array(*[F.lit(w) for w in sorted({row[0] for row in index})])
     ordered = F.array(*[F.lit(w) for w in order])
     words = spaced.select("key", F.split(F.trim("spaced"), " ").alias("words")).where(F.arrays_overlap("words", rare))
-    blocks = (words.select("key", "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(step))).alias("at"))
-              .select("key", F.array_intersect(ordered, F.slice("words", F.col("at"), F.lit(2 * step))).alias("block")))
-    pairs = (blocks.select("key", "block", F.posexplode("block").alias("at", "word"))
+    blocks = (words.select("key", "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(passage))).alias("at"))
+              .select("key", F.slice("words", F.col("at"), F.lit(2 * passage)).alias("text"))
+              .select("key", "text", F.array_intersect(ordered, "text").alias("block")))
+    pairs = (blocks.select("key", "text", "block", F.posexplode("block").alias("at", "word"))
              .join(F.broadcast(keys), "word")
              .where((F.size("block") >= F.col("need"))
                     & (F.size("own") - F.col("place") >= F.col("need"))
-                    & (F.size("block") - F.col("at") >= F.col("need"))))
-    shared = F.size(F.array_intersect("own", "block"))
-    return (pairs.where(shared >= F.col("need")).groupBy("key")
+                    & (F.size("block") - F.col("at") >= F.col("need"))
+                    & (F.size(F.array_intersect("own", "block")) >= F.col("need"))))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("text") - passage + 1, F.lit(1)))
+    passages = pairs.select("key", "label", "own", "need", "text", F.explode(starts).alias("start"))
+    shared = F.size(F.array_intersect("own", F.slice("text", F.col("start"), F.lit(passage))))
+    return (passages.where(shared >= F.col("need")).groupBy("key")
             .agg(F.collect_set("label").alias("labels"), F.max(shared / F.size("own")).alias("best")))
 
 

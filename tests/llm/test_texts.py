@@ -41,6 +41,17 @@ def test_license_places_and_notices(spark):
     assert licenses.scan_licenses(docs(spark, [])).count() == 0
 
 
+def test_lengthened_notice_is_found_wherever_it_starts(spark):
+    # The museum and its waiver are made up for the test.
+    notice = ("To the extent possible under law, the Museum of Modern Design Trust has waived all copyright "
+              "and related or neighboring rights to this work")
+    # "To the" comes again as single words, so 22 words hold all that count, and 36 with these.
+    longest = notice.replace("Trust", "Trust" + " y" * 14)
+    texts = ["x " * before + n + " x" * 80 for n in (notice, longest, longest.replace("Trust", "Trust y")) for before in range(73)]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [("cc0-1.0", 15 / 16)] * 146 + [("", 0.0)] * 73
+
+
 def test_rule_statistics(spark):
     rng = random.Random(5)
     texts = ODD_TEXTS + [" ".join(f"w{rng.randrange(k)}" for _ in range(60)) for k in (1, 2, 3, 5, 9, 40)]
