@@ -65,7 +65,8 @@ def name_runs(s: Symbols, words: np.ndarray) -> Symbols:
 
     A run ends where another symbol begins.  If that begins with another word
     than the run's symbol does, this word alone decides it; else all that
-    decided the other symbol does.  The same holds before the run, with last words.
+    decided the other symbol does, but not how often that is repeated.  The same
+    holds before the run, with last words.
     """
     first, last, runs = _group(s, s.name[1:] == s.name[:-1])
     length = last - first + 1
@@ -73,12 +74,12 @@ def name_runs(s: Symbols, words: np.ndarray) -> Symbols:
     low, high = runs.low.copy(), runs.high.copy()
     low[0], high[-1] = -FAR, FAR
     if len(name) > 1:
-        after = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:] + 1, runs.high[1:])
-        reach = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:], runs.low[1:])
+        after = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:] + 1, s.high[first[1:]])
+        reach = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:], s.low[first[1:]])
         high[:-1], low[:-1] = np.maximum(high[:-1], after), np.minimum(low[:-1], reach)
         differ = words[s.end[first[1:]] - 1] != words[runs.end[:-1] - 1]
-        low[1:] = np.minimum(low[1:], np.where(differ, runs.end[:-1] - 1, runs.low[:-1]))
-        high[1:] = np.maximum(high[1:], np.where(differ, runs.end[:-1], runs.high[:-1]))
+        low[1:] = np.minimum(low[1:], np.where(differ, runs.end[:-1] - 1, s.low[last[:-1]]))
+        high[1:] = np.maximum(high[1:], np.where(differ, runs.end[:-1], s.high[last[:-1]]))
     return Symbols(name, runs.start, runs.end, low, high)
 
 

@@ -168,6 +168,24 @@ def test_remove_repeats(spark, seed):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept) for r in got.collect()) == slow_repeats(rows, 10)
 
 
+def test_windows_beside_repeated_lines_stay_open():
+    """Both texts repeat a line between the same words, but not equally often."""
+    length = 20
+    for seed in range(600):
+        rng = random.Random(seed)
+        some = lambda n: [b"%d" % rng.randrange(3) for _ in range(n)]
+        line, before, after = some(rng.randrange(1, 7)), some(30), some(30)
+        texts = [before + line * n + after for n in rng.sample(range(2, 40), 2)]
+        owner, name, place = repeats.symbols_of(texts, repeats.WordNames(), length, rounds=4)
+        names, counts = np.unique(name, return_counts=True)
+        once = np.isin(name, names[counts == 1])
+        windows = [[tuple(t[i:i + length]) for i in range(len(t) - length + 1)] for t in texts]
+        for i, t in enumerate(texts):
+            spans = repeats.open_windows(len(t), place[once & (owner == i)], length)
+            still = {k for first, last in spans for k in range(first, last + 1)}
+            assert {k for k, w in enumerate(windows[i]) if w in windows[1 - i]} <= still
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert exact.copy_groups(none).count() == exact.drop_copies(none).count() == 0
