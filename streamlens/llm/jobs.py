@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.session import work_dir
 from streamlens.sources.tables import read_table
 
-from . import byte_bpe, chat, exact, licenses, mixing, quality_model, quality_rules, repeats, simhash, warc
+from . import byte_bpe, chat, chat_repair, exact, licenses, minhash, mixing, periodic, quality_model, quality_rules, repeats, simhash, warc
 from .common import text_of, written
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -108,3 +112,55 @@ def chat_summary(turns: DataFrame) -> DataFrame:
                        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                        F.length(F.array_join(F.transform("segments", lambda s: s["text"]), "")).cast("long").alias("formatted_chars"),
                        "wrong_turn")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of each document that repeat with a fixed period: how many, the longest, and digests of all and of what is left."""
+    found = periodic.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 85% of their word shingles."""
+    return minhash.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def repaired_chats(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Repair all conversations of ``turns`` and describe their faults, the edits and the result.
+
+    One row per conv_id of ``conversations``, also of those without turns.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        for conv_id, edits in groupby(rows, key=lambda r: r[0]):
+            faults, illegal, cost, letters, before = dict.fromkeys(chat_repair.FAULTS, 0), 0, 0, [], None
+            digest, line_end = hashlib.sha256(), b""
+            for _, _, _, edit, role, text, own_role, fault, price in edits:
+                letters.append(edit)
+                cost += price
+                if fault:
+                    faults[fault] += 1
+                if edit != "I":
+                    illegal += before is not None and before + own_role[:1] not in ("su", "ua", "au")
+                    before = own_role[:1]
+                if edit != "D":
+                    digest.update(line_end + f"{role}:{text}".encode("utf-8", "surrogatepass"))
+                    line_end = b"\n"
+            row = [conv_id, *faults.values(), illegal, cost, "".join(letters), digest.hexdigest()]
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names)
+
+    counted = [*chat_repair.FAULTS, "illegal", "cost"]
+    names = ["conv_id", *counted, "audit", "repaired_sha256"]
+    edits = chat_repair.repair_chats(turns).select("conv_id", "segment", "nth", "edit", "role", "text", "own_role", "fault", "cost")
+    described = (edits.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "nth")
+                 .mapInArrow(describe, "conv_id long, " + ", ".join(f"{c} long" for c in counted) + ", audit string, repaired_sha256 string"))
+    gaps = turns.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
+    known = conversations.select("conv_id").distinct().join(gaps, "conv_id", "left").join(described, "conv_id", "left")
+    return known.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", *counted)],
+                        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
