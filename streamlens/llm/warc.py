@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +100,9 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) ->
 
     Of pages with equal bodies of at least 100 bytes, that with the least
     page_id is a response and the others revisit it; rows that repeat this
-    page_id are responses too.  A null html is an empty body, a null url an
+    page_id are responses too.  A record's id is ``urn:page:`` and the page_id,
+    which revisits name; only rows that share a page_id have more in their ids,
+    to tell them apart.  A null html is an empty body, a null url an
     empty one, line ends in a url are left out; a null page_id is written as
     an empty name, and a page without id is only revisited by none.
     """
@@ -107,6 +111,8 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) ->
                        F.when(F.octet_length(text_of("html")) >= LEAST_REVISIT_BYTES, F.unhex(F.sha2(body, 256))).alias("digest"))
     repeated = written(own.where("digest is not null").groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
                        .where("n > 1 and first is not null").select("digest", "first"), "repeated_pages")
+    shared = written(own.where("page_id is not null").groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                     .select(F.col("page_id").alias("of")), "shared_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,10 +120,12 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) ->
             for row in batch.to_pylist():
                 name = "" if row["page_id"] is None else str(row["page_id"])
                 revisits = None if row["first"] in (None, row["page_id"]) else f"urn:page:{row['first']}"
-                out += page_records(name, f"urn:page:{name}:{row['row']}", row["uri"], row["body"], revisits, segment)
+                own_id = f"urn:page:{name}" if row["row"] is None else f"urn:page:{name}:{row['row']}"
+                out += page_records(name, own_id, row["uri"], row["body"], revisits, segment)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    (own.join(repeated, "digest", "left").select("page_id", "uri", "body", "first", F.monotonically_increasing_id().alias("row"))
+    (own.join(repeated, "digest", "left").join(shared, F.col("page_id") == F.col("of"), "left")
+     .select("page_id", "uri", "body", "first", F.when(F.col("of").isNotNull() | F.col("page_id").isNull(), F.monotonically_increasing_id()).alias("row"))
      .mapInArrow(run, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
@@ -158,12 +166,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     schema = pa.schema(list(zip(names, [pa.string()] * 3 + [pa.int32(), pa.int64()] + [pa.string()] * 3 + [pa.binary()])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def lines() -> Iterator[bytes]:
-            for batch in batches:
-                yield from batch.column(0).to_pylist()
-
+        lines = (line for batch in batches for line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        # A record that is broken off at a file's end must not take lines of the next file.
+        records = (row for _, own in groupby(lines, key=itemgetter(1)) for row in parse_lines(map(itemgetter(0), own)))
         rows, size = [], 0
-        for row in parse_lines(lines()):
+        for row in records:
             rows.append(row)
             size += len(row[-1])
             if size > 1 << 22:
@@ -172,7 +179,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return (spark.read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary"))
+    return (spark.read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary"), F.xxhash64("_metadata.file_path").alias("file"))
             .mapInArrow(run, RECORD))
 
 
