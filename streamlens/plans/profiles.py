@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.fold import fold_sorted
+from streamlens.operators.sessions import with_session
+from streamlens.operators.timed_join import timed_join as join_in_time
 from streamlens.sources.tables import read_table
 
 TIMEOUT_S = 30
@@ -63,7 +65,9 @@ def join_outcomes(genders: DataFrame, ages: DataFrame, timeout_s: int = TIMEOUT_
         return [expired(p, key[0]) for p in pending if p is not None]
 
     rows = _profile_rows(genders, ages)
-    return fold_sorted(rows, ["user_id"], ["ts", "side", "gender", "age"],
+    # Nothing stays pending over a gap longer than the timeout, so a busy user's rows are cut there.
+    cut = with_session(rows.where("user_id is not null"), ["user_id"], timeout_s)
+    return fold_sorted(cut, ["user_id", "session"], ["ts", "side", "gender", "age"],
                        lambda: [None, None], step, finish, OUTCOME_SCHEMA)
 
 
@@ -97,3 +101,10 @@ def distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     follows = read_table(spark, tables_dir, "follows")
     return follows.groupBy("user_id").agg(F.count_distinct("follower_id").alias("followers"))
+
+
+def timed_join(spark: SparkSession, tables_dir: str, timeout_s: int = 120) -> DataFrame:
+    """Genders, ages and posts joined one-to-one per user when all three arrive within the timeout."""
+    posts = read_table(spark, tables_dir, "posts").select("user_id", "post_id", "ts").distinct()
+    streams = {"genders": read_table(spark, tables_dir, "genders"), "ages": read_table(spark, tables_dir, "ages"), "posts": posts}
+    return join_in_time(streams, ["user_id", "gender", "age", "post_id"], timeout_s)
