@@ -33,12 +33,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import written
 from .components import component_roots
-from .recompression import WordNames, mix
+from .recompression import mix
 from .repeats import _batched
 
 SHINGLE = 3
@@ -56,6 +57,11 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def _named(words: list[bytes]) -> np.ndarray:
+    """64-bit names of words; none are remembered, since a cache would take more memory than the texts."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def shingle_sets(texts: list[np.ndarray], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """(text, shingle) of the distinct shingles of texts given by their words' names, by text, then shingle.
 
@@ -124,10 +130,9 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     """(row, doc_id, text_hash, n_shingles, one, two, keys, bits): one and two together name the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = WordNames()
         rows = ((r, _words(t.as_py())) for b in batches for r, t in zip(zip(*(b.column(i).to_pylist() for i in range(3))), b.column(3)))
         for group in _batched(rows):
-            own, shingles = shingle_sets([names.of(words) for _, words in group], size)
+            own, shingles = shingle_sets([_named(words) for _, words in group], size)
             sums = [np.zeros(len(group), np.uint64) for _ in range(2)]
             for i, total in enumerate(sums):
                 np.add.at(total, own, mix(shingles, i + 1))
@@ -153,14 +158,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     Pairs are few bytes but much work, so their number decides how they are spread.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, last, first = WordNames(), None, None
+        last, first = None, None
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             linked = []
             for i in range(len(a)):
                 if a[i] != last:
-                    last, first = a[i], shingle_sets([names.of(_words(batch.column(2)[i].as_py()))], size)[1]
-                other = shingle_sets([names.of(_words(batch.column(3)[i].as_py()))], size)[1]
+                    last, first = a[i], shingle_sets([_named(_words(batch.column(2)[i].as_py()))], size)[1]
+                other = shingle_sets([_named(_words(batch.column(3)[i].as_py()))], size)[1]
                 both = np.concatenate([first, other])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
@@ -176,10 +181,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 def _shingles(nodes: DataFrame, size: int) -> DataFrame:
     """(node, n, root, weight, shingle) of all shingles of (node, n, root, weight, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = WordNames()
         rows = ((r, _words(t.as_py())) for b in batches for r, t in zip(zip(*(b.column(i).to_pylist() for i in range(4))), b.column(4)))
         for group in _batched(rows):
-            own, shingles = shingle_sets([names.of(words) for _, words in group], size)
+            own, shingles = shingle_sets([_named(words) for _, words in group], size)
             known = np.array([r for r, _ in group], np.int64)[own]
             yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in known.T), pa.array(shingles.view(np.int64))],
                                              ["node", "n", "root", "weight", "shingle"])
