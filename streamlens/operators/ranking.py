@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from streamlens.operators.ordered import cumulative
-from streamlens.operators.sizing import broadcast_span
+from streamlens.session import work_dir
 
 
 def _checked(df: DataFrame, key: str, count: str) -> DataFrame:
@@ -68,27 +67,32 @@ def cumulative_top_half(increments: DataFrame, lo: int, hi: int, word: str = "wo
     fraction_den)`` are kept.  A window with no increments repeats the
     previous standing.
 
-    Each word's running total is computed once per change and then spread
-    over the windows until its next change; the per-window ranking sorts
-    that window's vocabulary, which is the size of the output itself.
+    Each word's running total is computed once per change and written, then read
+    twice: to count, per window, how many words have each count, and to rank.
+    The counts tell where the kept part ends and how many words stand before
+    those of the same count, so words below the cut are dropped before any
+    shuffle, and only words with equal counts are sorted together.
     """
     spark = increments.sparkSession
     per = increments.groupBy("w", word).agg(F.sum("inc").cast("long").alias("inc"))
     by_word = Window.partitionBy(word).orderBy("w")
     runs = (per.withColumn("count", F.sum("inc").over(by_word.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_next", F.coalesce(F.lead("w").over(by_word), F.lit(hi + 1)))
-            .where(F.col("count") > 0))
+            .withColumn("until", F.coalesce(F.lead("w").over(by_word), F.lit(hi + 1)) - 1)
+            .where((F.col("count") > 0) & (F.col("w") <= hi)).select("w", "until", word, "count"))
+    folder = work_dir(spark, "standings")
+    runs.write.parquet(f"{folder}/runs")
     # A word's standing holds from the window of a change until the next change.
-    spread = runs.select(F.explode(F.sequence("w", F.col("_next") - 1)).alias("w"), word, "count")
-    first_seen = runs.groupBy(word).agg(F.min("w").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("_new"))
-    windows = spark.range(lo, hi + 1).withColumnRenamed("id", "w")
-    seen = cumulative(windows.join(first_seen, "w", "left").select("w", F.coalesce("_new", F.lit(0)).alias("_new")),
-                      ["w"], {"_words": ("sum", F.col("_new"))}, span=(lo, hi, hi - lo + 1)).select("w", "_words")
-    ranked = (spread.withColumn("rank", F.row_number().over(
-        Window.partitionBy("w").orderBy(F.col("count").desc(), F.col(word).asc())))
-              .join(broadcast_span(seen, lo, hi), "w"))
-    return (ranked.where(F.col("rank") <= F.floor(F.col("_words") / fraction_den))
-            .select("w", word, "count", F.col("rank").cast("int")))
+    standing = spark.read.schema(runs.schema).parquet(f"{folder}/runs").select(F.explode(F.sequence("w", "until")).alias("w"), word, "count")
+    window = Window.partitionBy("w")
+    more_frequent = F.coalesce(F.sum("words").over(window.orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    kept = (standing.groupBy("w", "count").agg(F.count(F.lit(1)).alias("words"))
+            .select("w", "count", more_frequent.alias("before"), F.floor(F.sum("words").over(window) / fraction_den).alias("kept"))
+            .where("before < kept"))
+    kept.write.parquet(f"{folder}/kept")
+    ties = Window.partitionBy("w", "count").orderBy(word)
+    ranked = standing.join(spark.read.schema(kept.schema).parquet(f"{folder}/kept"), ["w", "count"]).withColumn(
+        "rank", F.col("before") + F.row_number().over(ties))
+    return ranked.where("rank <= kept").select("w", word, "count", F.col("rank").cast("int"))
 
 
 def first_n(df: DataFrame, order_cols: Sequence[str], n: int, buckets: int = 1000) -> DataFrame:

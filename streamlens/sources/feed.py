@@ -41,12 +41,14 @@ def _millis(p: Column) -> Column:
 
 
 def _reason(p: Column, line: Column) -> Column:
+    """Why a line is no post, else null.  A post may have a ``delete`` field; a line without a post's fields is a notice by it."""
+    lacking = (F.when(p["id"].isNull(), F.lit("missing or non-integer id"))
+               .when(_millis(p).isNull(), F.lit("bad timestamp_ms"))
+               .when(_string(p["text"]).isNull(), F.lit("missing text"))
+               .when(p["user"]["id"].isNull(), F.lit("missing user id")))
+    notice = F.get_json_object(line, "$.delete").isNotNull()
     return (F.when(p.isNull() | (F.trim(line) == "") | ~_one_value(line), F.lit("not json"))
-            .when(F.get_json_object(line, "$.delete").isNotNull(), F.lit("deletion notice"))
-            .when(p["id"].isNull(), F.lit("missing or non-integer id"))
-            .when(_millis(p).isNull(), F.lit("bad timestamp_ms"))
-            .when(_string(p["text"]).isNull(), F.lit("missing text"))
-            .when(p["user"]["id"].isNull(), F.lit("missing user id")))
+            .otherwise(F.when(lacking.isNotNull() & notice, F.lit("deletion notice")).otherwise(lacking)))
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -20,6 +20,7 @@ LINES = [
     ("", "not json"),
     (None, "not json"),
     ('{"delete": {"status": {"id": 7}}}', "deletion notice"),
+    (GOOD[:-1] + ', "delete": {"status": {"id": 6}}}', None),
     (GOOD.replace('7', '"7"'), "missing or non-integer id"),
     (GOOD.replace('"1500"', "1500"), "bad timestamp_ms"),
     (GOOD.replace("1500", "15x"), "bad timestamp_ms"),
