@@ -1,7 +1,8 @@
 """Mixing sources to target shares by Poisson replication.
 
 Each source has a mean number of repetitions: its target share of the mixed
-text divided by its present share.  A document's own number of copies is the
+text divided by its present share, up to a greatest mean; what a tiny source
+would get beyond that goes to the others.  A document's own number of copies is the
 Poisson quantile, for that mean, of a uniform number hashed from the document
 and a seed, so a rerun (also of a lost task) draws the same copies and no
 state is shared between tasks.  Copies are then dealt to random partitions and
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from .common import let, text_of, written
 
 UNIT = 2.0 ** -53
+MOST_REPEATS = 16.0
 
 
 def poisson_cdf(mean: float) -> tuple[int, list[float]]:
@@ -46,13 +48,17 @@ def poisson_count(uniform: Column, first: Column, cdf: Column) -> Column:
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
-                     epochs: float = 1.0) -> DataFrame:
-    """source, chars and mean repetitions of each source.
+                     epochs: float = 1.0, most: float = MOST_REPEATS) -> DataFrame:
+    """source, chars, mean repetitions (rate) and expected share of the mixed text of each source.
 
     ``weights`` are target shares of the mixed text by source (others get
     none); without them a source's share is proportional to its size to the
     power ``smoothing``.  The mixed text has about ``epochs`` times as many
     characters as ``docs``.  Documents without source form one source.
+
+    No source is repeated more than ``most`` times on average.  The rest of its
+    share goes to the other sources in proportion to their weights, so the mixed
+    text keeps its size unless all sources reach the limit.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.length(text_of())).alias("chars"))
     if weights is None:
@@ -63,18 +69,24 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
         weighted = sizes.join(F.broadcast(wanted), sizes.source.eqNullSafe(wanted.source), "left") \
             .select(sizes.source, "chars", F.coalesce("weight", F.lit(0.0)).alias("weight"))
     weighted = written(weighted, "source_sizes")
-    total = weighted.where("chars > 0").agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    share = F.col("weight") / F.col("all_weight")
-    rate = F.when((F.col("chars") > 0) & (F.col("all_weight") > 0),
-                  F.lit(float(epochs)) * share * F.col("all_chars") / F.col("chars")).otherwise(0.0)
-    one_row = total.first()
-    return weighted.withColumns({"all_chars": F.lit(one_row.all_chars).cast("double"),
-                                 "all_weight": F.lit(one_row.all_weight).cast("double")}) \
-        .select("source", "chars", rate.alias("rate"))
+    filled = weighted.where("chars > 0 and weight > 0")
+    every = weighted.agg(F.sum("chars").alias("chars")).first().chars
+    target, scale = epochs * (every or 0), 0.0
+    while True:
+        # More characters for a unit of weight bring more sources to the limit, which leaves more for the others.
+        limited = F.col("weight") * scale > most * F.col("chars")
+        free, taken = filled.agg(F.sum(F.when(~limited, F.col("weight"))), F.sum(F.when(limited, most * F.col("chars")))).first()
+        before, scale = scale, (target - (taken or 0.0)) / free if free else scale
+        if scale <= before * (1 + 1e-12):
+            break
+    rate = F.when((F.col("chars") > 0) & (F.col("weight") > 0), F.least(F.lit(most), F.col("weight") * scale / F.col("chars"))).otherwise(0.0)
+    mixed = (taken or 0.0) + (free or 0.0) * scale
+    return weighted.select("source", "chars", rate.alias("rate")).withColumn(
+        "share", F.col("rate") * F.col("chars") / mixed if mixed else F.lit(0.0))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
-                epochs: float = 1.0, seed: int = 0) -> DataFrame:
+                epochs: float = 1.0, seed: int = 0, most: float = MOST_REPEATS) -> DataFrame:
     """``docs`` replicated to the target shares, in random order over random partitions.
 
     Returns all columns of ``docs`` as ``doc``, with ``copy`` (from 1) and the
@@ -86,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     def table(rates: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([poisson_cdf(r) for r in rates], columns=["first", "cdf"])
 
-    rates = written(repetition_rates(docs, weights, smoothing, epochs)
+    rates = written(repetition_rates(docs, weights, smoothing, epochs, most)
                     .select(F.col("source").alias("of"), "rate", table("rate").alias("poisson")), "rates")
     rows = docs.select(F.struct("*").alias("doc"), "source",
                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
