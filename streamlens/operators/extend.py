@@ -49,30 +49,41 @@ def combine_by_key(df: DataFrame, key: str, value: str, start: Callable[[pd.Seri
                    combine: Callable, zero, out: str = "total", out_type: str = "long") -> DataFrame:
     """A user's associative aggregate given as start, combine and zero.
 
-    Each task folds its rows into one partial per key (``mapInPandas``);
-    the partials, at most one per key and task, are then shuffled by key and
-    merged with the same combine function.  Because combine is associative,
-    the split of rows over tasks never changes the result.
+    Each task folds its rows into one partial per key; the partials, at most
+    one per key and task, are then shuffled by key and merged with the same
+    combine function.  Because combine is associative, the split of rows over
+    tasks never changes the result.  Both steps read rows sorted by key and hold
+    one open key, so memory does not grow with the number of keys.
     """
-    def fold(series: pd.Series):
-        return reduce(combine, series.tolist(), zero)
+    key_type = df.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, {out} {out_type}"
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            started = pdf.assign(_s=start(pdf[value]))
-            for k, part in started.groupby(key, dropna=False)["_s"]:
-                acc[k] = combine(acc[k], fold(part)) if k in acc else fold(part)
-        if acc:
-            yield pd.DataFrame({key: list(acc.keys()), out: list(acc.values())})
+    def folded(column: str, prepare: Callable[[pd.Series], pd.Series]):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            open_key, total, started = None, zero, False
+            for pdf in batches:
+                done = []
+                for k, part in prepare(pdf[column]).groupby(pdf[key], sort=False, dropna=False):
+                    if started and not _same(k, open_key):
+                        done.append((open_key, total))
+                        total = zero
+                    open_key, started = k, True
+                    total = reduce(combine, part.tolist(), total)
+                if done:
+                    yield _pairs(done)
+            if started:
+                yield _pairs([(open_key, total)])
+        return run
 
-    key_type = df.schema[key].dataType.simpleString()
-    partials = df.select(key, value).mapInPandas(partial, f"{key} {key_type}, {out} {out_type}")
+    def _pairs(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame({key: pd.Series([None if pd.isna(k) else k for k, _ in rows], dtype=object), out: [v for _, v in rows]})
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [fold(pdf[out])]})
+    partials = df.select(key, value).sortWithinPartitions(key).mapInPandas(folded(value, start), schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(folded(out, lambda s: s), schema)
 
-    return partials.groupBy(key).applyInPandas(merge, f"{key} {key_type}, {out} {out_type}")
+
+def _same(a, b) -> bool:
+    return (pd.isna(a) and pd.isna(b)) or a == b
 
 
 def per_group(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -86,15 +97,12 @@ def per_group(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.DataFrame
     """
     ordered = df.repartition(key).sortWithinPartitions(key)
 
-    def same(a, b) -> bool:
-        return (pd.isna(a) and pd.isna(b)) or a == b
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_key, pending = None, []
         for pdf in batches:
             done = []
             for k, group in pdf.groupby(key, sort=False, dropna=False):
-                if pending and not same(k, open_key):
+                if pending and not _same(k, open_key):
                     done.append(fn(pd.concat(pending, ignore_index=True)))
                     pending = []
                 open_key = k

@@ -52,6 +52,15 @@ def _ranges(df: DataFrame, order_col: str, rows_per_range: int, max_ranges: int,
     return lo, width
 
 
+def with_range(df: DataFrame, order_col: str, out: str, rows_per_range: int = 1 << 20, span: tuple | None = None,
+               max_ranges: int = 4096) -> tuple[DataFrame, int]:
+    """Add the number of each row's range of ``order_col``, and return the number of ranges too."""
+    lo, hi, n = span if span is not None else span_of(df, order_col)
+    lo, width = _ranges(df, order_col, rows_per_range, max_ranges, (lo, hi, n))
+    number = F.floor((_numeric(df, order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return df.withColumn(out, number), 1 if hi is None else (hi - lo) // width + 1
+
+
 def cumulative(df: DataFrame, order_cols: Sequence[str], aggs: dict[str, tuple[str, Column]],
                keys: Sequence[str] = (), inclusive: bool = True,
                rows_per_range: int = 1 << 20, max_ranges: int = 4096,
@@ -114,21 +123,27 @@ def count_windows(numbered: DataFrame, value: str, length: int, slide: int,
 
     At every ``n`` that is a multiple of ``slide`` (up to the last full
     slide), emit ``end_seq``, ``rows`` and ``sum`` over rows
-    ``max(1, n - length + 1) .. n``; null values add 0.  Each row is copied
-    to the (at most ``ceil(length / slide)``) windows that hold it and the
-    copies are aggregated by window, so the work stays spread by end_seq.
+    ``max(1, n - length + 1) .. n``; null values add 0.  Windows start and end
+    at multiples of the greatest common divisor of length and slide, so rows
+    are first summed in blocks of that size; only blocks are copied to the (at
+    most ``ceil(length / slide)``) windows that hold them.
     """
     if length < 1 or slide < 1:
         raise ValueError("length and slide must be at least 1")
     last = (numbered.agg(F.max(n)).first()[0] if total is None else total) or 0
     last_end = (last // slide) * slide
-    k = math.ceil(length / slide)
-    first_end = ((F.col(n) + slide - 1) / slide).cast("long") * slide
+    size, k = math.gcd(length, slide), math.ceil(length / slide)
+    rows, amount = F.lit(1).cast("long").alias("_rows"), F.coalesce(F.col(value), F.lit(0)).alias("_sum")
+    if size == 1:
+        blocks = numbered.select(F.col(n).alias("_end"), rows, amount)
+    else:
+        end = F.expr(f"(({n} + {size - 1}) div {size}) * {size}")
+        blocks = numbered.select(end.alias("_end"), rows, amount).groupBy("_end").agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"))
+    first_end = F.expr(f"((_end + {slide - 1}) div {slide}) * {slide}")
     ends = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: first_end + i * slide),
-                    lambda e: (e <= F.col(n) + (length - 1)) & (e <= F.lit(last_end)))
-    return (numbered.select(F.explode(ends).alias("end_seq"), F.coalesce(F.col(value), F.lit(0)).alias("_v"))
-            .groupBy("end_seq")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("_v").cast("long").alias("sum")))
+                    lambda e: (e < F.col("_end") + length) & (e <= F.lit(last_end)))
+    return (blocks.select(F.explode(ends).alias("end_seq"), "_rows", "_sum").groupBy("end_seq")
+            .agg(F.sum("_rows").alias("rows"), F.sum("_sum").cast("long").alias("sum")))
 
 
 def tumbling_count_blocks(numbered: DataFrame, value: str, size: int, n: str = "n") -> DataFrame:

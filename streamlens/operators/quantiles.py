@@ -28,15 +28,10 @@ def percentile_by_rank(df: DataFrame, group: str, value: str, tie: str, quantile
     rows = df.where(F.col(value).isNotNull()).select(group, value, tie)
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = cumulative(rows, [value, tie], {"_rank": ("sum", F.lit(1).cast("long"))}, keys=[group], **kw)
-    with_n = ranked.join(sizes, group)
-    picks = []
-    for name, (num, den) in quantiles.items():
-        target = F.expr(f"(_n * {num} + {den - 1}) div {den}")
-        picks.append(with_n.where(F.col("_rank") == target).select(group, F.col(value).alias(name)))
-    out = sizes.select(group)
-    for pick in picks:
-        out = out.join(pick, group, "left")
-    return out
+    def at_rank(num: int, den: int):
+        return F.min(F.when(F.col("_rank") >= F.expr(f"(_n * {num} + {den - 1}) div {den}"), F.col(value)))
+
+    return ranked.join(sizes, group).groupBy(group).agg(*[at_rank(*q).alias(name) for name, q in quantiles.items()])
 
 
 def fractions(names_and_values: Sequence[tuple[str, float]], den: int = 1000) -> dict[str, tuple[int, int]]:

@@ -1,8 +1,8 @@
 """Operational summaries of the serving job: latency, throughput, resources.
 
 All are per-interval aggregates with epoch-aligned 30-second intervals
-(hours for the approximate percentiles).  Exact percentiles use Spark's
-mergeable ``percentile_disc`` aggregate; approximate ones use
+(hours for the approximate percentiles).  Exact percentiles are picked by
+rank, so that no task holds an interval's values; approximate ones use
 ``percentile_approx`` with a rank-error bound.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.timing import MICROS, bucket_index, index_start
 from streamlens.operators.ordered import cumulative, lag_over, span_of
+from streamlens.operators.quantiles import percentile_by_rank
 from streamlens.sources.tables import read_table
 
 INTERVAL = 30
@@ -25,15 +26,13 @@ def _completed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 30 s interval: count, min, max, mean, population stddev, p99, p99.9."""
-    done = _completed(spark, tables_dir)
-    return (done.groupBy(bucket_index("ts", INTERVAL).alias("i"))
-            .agg(F.count(F.lit(1)).alias("requests"), F.min("latency_ms").alias("min_ms"),
-                 F.max("latency_ms").alias("max_ms"), F.avg("latency_ms").alias("mean_ms"),
-                 F.stddev_pop("latency_ms").alias("stddev_ms"),
-                 F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY latency_ms)").alias("p99_ms"),
-                 F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY latency_ms)").alias("p999_ms"))
-            .select(index_start("i", INTERVAL).alias("interval_start"), "requests", "min_ms", "max_ms",
-                    "mean_ms", "stddev_ms", "p99_ms", "p999_ms"))
+    done = _completed(spark, tables_dir).select("request_id", "latency_ms", bucket_index("ts", INTERVAL).alias("i"))
+    moments = done.groupBy("i").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
+        F.avg("latency_ms").alias("mean_ms"), F.stddev_pop("latency_ms").alias("stddev_ms"))
+    tails = percentile_by_rank(done, "i", "latency_ms", "request_id", {"p99_ms": (99, 100), "p999_ms": (999, 1000)})
+    return moments.join(tails, "i").select(
+        index_start("i", INTERVAL).alias("interval_start"), "requests", "min_ms", "max_ms", "mean_ms", "stddev_ms", "p99_ms", "p999_ms")
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

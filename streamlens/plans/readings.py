@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from streamlens.operators import batches, extend
-from streamlens.operators.fold import fold_sorted
+from streamlens.operators.audit import out_of_sequence
 from streamlens.operators.ordered import (count_windows, cumulative, int_div, lag_over, number_rows,
                                           span_of, tumbling_count_blocks)
 from streamlens.sources.tables import read_table, readings_once
@@ -150,22 +149,11 @@ def sequence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings that break each source's 0, 1, 2, ... counter order.
 
     A failed reading leaves the expected value where it was, so after a gap
-    every reading fails until the missing number arrives; the rule is a
-    sequential fold per source.
+    every reading fails until the missing number arrives.
     """
     cols = ["msgid", "source_id", "counter"]
     once = readings_once(_readings(spark, tables_dir), cols).select(*cols)
-    schema = StructType([StructField("msgid", LongType()), StructField("source_id", LongType()),
-                         StructField("counter", LongType()), StructField("expected", LongType())])
-
-    def step(state, row):
-        if row["counter"] == state[0]:
-            state[0] += 1
-            return []
-        return [{"msgid": row["msgid"], "source_id": row["source_id"],
-                 "counter": row["counter"], "expected": state[0]}]
-
-    return fold_sorted(once, ["source_id"], ["msgid"], lambda: [0], step, None, schema)
+    return out_of_sequence(once, "source_id", "msgid", "counter", span=_msgid_span(spark, tables_dir))
 
 
 def nth_last_age(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
