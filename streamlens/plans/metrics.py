@@ -111,3 +111,28 @@ def resource_summary(spark: SparkSession, tables_dir: str, heap_max_age: int = 2
     return (sums.join(heap, "i", "left")
             .select(index_start("i", INTERVAL).alias("interval_start"), "cpu_user_ms", "cpu_sys_ms",
                     "gc_count", "gc_time_ms", F.coalesce("heap", F.lit(0.0)).cast("long").alias("heap_bytes")))
+
+
+WORKER_STATE = {"heap_bytes": "memory.heap_used_bytes", "gc_time_ms": "gc.time_ms", "cpu_user_ms": "cpu.user_ms",
+                "cpu_sys_ms": "cpu.sys_ms", "complete_latency_ms": "complete_latency_ms"}
+
+
+def request_worker_state(spark: SparkSession, tables_dir: str, max_age: int = 20) -> DataFrame:
+    """Each request with what its worker last reported before it, unless that is ``max_age`` seconds old.
+
+    Time is cut into stretches of ``max_age`` seconds.  A report that is young enough lies in the
+    request's stretch or the one before, so this is a join on equal keys, and a
+    busy worker is spread over its stretches.
+    """
+    reports = (read_table(spark, tables_dir, "worker_metrics").where(F.col("metric").isin(list(WORKER_STATE.values())))
+               .where("value is not null and not isnan(value)")
+               .select("worker", "metric", F.col("ts").alias("reported"), "value", bucket_index("ts", max_age).alias("stretch")))
+    stretch = bucket_index("ts", max_age)
+    requests = read_table(spark, tables_dir, "request_log").select(
+        "request_id", "status", "latency_ms", "worker", "ts", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    age = F.unix_micros("ts") - F.unix_micros("reported")
+    young = age.between(0, max_age * MICROS - 1)
+    last = [F.max(F.when(young & (F.col("metric") == metric), F.struct("reported", "value")))["value"].alias(name)
+            for name, metric in WORKER_STATE.items()]
+    return requests.join(reports, ["worker", "stretch"], "left").groupBy("request_id").agg(
+        F.first("status").alias("status"), F.first("latency_ms").alias("latency_ms"), *last)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from streamlens.operators.graph import chain_roots, influence
+from streamlens.operators.graph import chain_roots, influence, two_steps_away, widest_reach
 from streamlens.operators.sessions import with_session
 from streamlens.operators.timed_join import timed_join
 from streamlens.streaming import partials
@@ -89,3 +89,46 @@ def test_partial_delivered_again_replaces(spark, tmp_path):
     partials.deliver(partials.minute_partials(uses, "tag", "ts", "user").where(f"minute > {first.agg({'minute': 'min'}).first()[0]}"), str(tmp_path / "p"), 1)
     whole = partials.roll_up(partials.stored(spark, str(tmp_path / "p"), "tag"), ["tag"]).selectExpr("rows", "hll_sketch_estimate(sketch) as users").first()
     assert tuple(whole) == (4, 3)
+
+
+def follower_edges():
+    """Made-up edges with repeats, an account that follows itself and one that nearly all follow."""
+    rng = random.Random(8)
+    edges = [(rng.randint(1, 40), rng.randint(1, 25)) for _ in range(260)] + [(u, 7) for u in range(1, 38)] + [(3, 3), (7, 9), (7, 11)]
+    return edges + edges[:30]
+
+
+@pytest.mark.parametrize("most", [4, 50])
+def test_widest_reach_equals_a_greedy_choice(spark, most):
+    followers = {}
+    for u, v in follower_edges():
+        followers.setdefault(v, set()).add(u)
+    want, reached = [], set()
+    while len(want) < most:
+        v = min(followers, key=lambda v: (-len(followers[v] - reached), v))
+        added = len(followers[v] - reached)
+        if not added:
+            break
+        reached |= followers[v]
+        want.append((len(want) + 1, v, len(followers[v]), added, len(reached)))
+    df = spark.createDataFrame(follower_edges(), "follower long, account long")
+    assert sorted(tuple(r) for r in widest_reach(df, "follower", "account", most).collect()) == want
+    assert widest_reach(df.limit(0), "follower", "account").count() == 0
+
+
+def test_two_steps_away_equals_counting_by_hand(spark):
+    follows = {}
+    for u, v in follower_edges():
+        if u != v:
+            follows.setdefault(u, set()).add(v)
+    want = []
+    for u, first in follows.items():
+        common = {}
+        for v in first:
+            for w in follows.get(v, ()):
+                if w != u and w not in first:
+                    common[w] = common.get(w, 0) + 1
+        best = sorted(common.items(), key=lambda c: (-c[1], c[0]))[:3]
+        want += [(u, rank, w, n) for rank, (w, n) in enumerate(best, 1)]
+    df = spark.createDataFrame(follower_edges(), "follower long, account long")
+    assert sorted(tuple(r) for r in two_steps_away(df, "follower", "account", top=3, spread=4).collect()) == sorted(want)
