@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import batches
-from streamlens.operators.ordered import count_windows, cumulative, number_rows
+from streamlens.operators.ordered import count_windows, cumulative, number_rows, span_of
 from streamlens.sources.tables import readings_once
 from streamlens.streaming.state import SnapshotStore
 
@@ -69,8 +69,9 @@ def sums_and_their_sums(rows: DataFrame, state: DataFrame) -> DataFrame:
     """The running sum of values at each message, and the running sum of those sums."""
     last = state.first()
     before, total = (last["sum"], last["total"]) if last else (0, 0)
-    sums = cumulative(_values(rows), ["msgid"], {"sum": ("sum", F.col("_amount"))}).withColumn("sum", F.col("sum") + before)
-    both = cumulative(sums, ["msgid"], {"total": ("sum", F.col("sum"))})
+    span = span_of(rows, "msgid")
+    sums = cumulative(_values(rows), ["msgid"], {"sum": ("sum", F.col("_amount"))}, span=span).withColumn("sum", F.col("sum") + before)
+    both = cumulative(sums, ["msgid"], {"total": ("sum", F.col("sum"))}, span=span)
     return both.select("msgid", "value", F.col("sum").cast("long"), (F.col("total") + total).cast("long").alias("total"))
 
 
@@ -80,7 +81,7 @@ def keep_sums(rows: DataFrame, result: DataFrame, state: DataFrame) -> DataFrame
 
 def source_sums(rows: DataFrame, state: DataFrame) -> DataFrame:
     """The running sum of its source's values at each message."""
-    sums = cumulative(_values(rows, "source_id"), ["msgid"], {"sum": ("sum", F.col("_amount"))}, keys=["source_id"])
+    sums = cumulative(_values(rows, "source_id"), ["msgid"], {"sum": ("sum", F.col("_amount"))}, keys=["source_id"], span=span_of(rows, "msgid"))
     before = state.select("source_id", F.col("sum").alias("_before"))
     return sums.join(before, "source_id", "left").select(
         "msgid", "source_id", (F.col("sum") + F.coalesce("_before", F.lit(0))).cast("long").alias("sum"))
@@ -103,18 +104,18 @@ class CountWindows:
     def step(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         seen, total = state.agg(F.max("n"), F.max("total")).first()
         seen, total = seen or 0, total or 0
-        fresh = number_rows(_values(rows), ["msgid"]).select((F.col("n") + seen).alias("n"), "value")
+        fresh = number_rows(_values(rows), ["msgid"], span=span_of(rows, "msgid")).select((F.col("n") + seen).alias("n"), "value")
         upto = seen + rows.agg(F.count_distinct("msgid")).first()[0]
         windows = count_windows(state.select("n", "value").unionByName(fresh), "value", self.length, self.slide, total=upto)
-        run = cumulative(windows.where(F.col("end_seq") > seen), ["end_seq"], {"total": ("sum", F.col("sum"))})
+        run = cumulative(windows.where(F.col("end_seq") > seen), ["end_seq"], {"total": ("sum", F.col("sum"))},
+                         span=(seen, upto, (upto - seen) // self.slide + 1))
         return run.select("end_seq", "sum", (F.col("total") + total).cast("long").alias("total"))
 
     def keep(self, rows: DataFrame, result: DataFrame, state: DataFrame) -> DataFrame:
         seen, before = state.agg(F.max("n"), F.max_by("total", "n")).first()
         total = result.agg(F.max_by("total", "end_seq")).first()[0]
-        once = _values(rows)
-        upto = (seen or 0) + once.count()
-        last = once.orderBy(F.desc("msgid")).limit(self.length).select(F.col("msgid").alias("mark"), "value")
+        upto = (seen or 0) + rows.agg(F.count_distinct("msgid")).first()[0]
+        last = _values(rows).orderBy(F.desc("msgid")).limit(self.length).select(F.col("msgid").alias("mark"), "value")
         kept = state.select("mark", "value").unionByName(last).orderBy(F.desc("mark")).limit(self.length)
         place = F.row_number().over(Window.orderBy(F.desc("mark")))  # over ``length`` rows
         return kept.select("mark", (F.lit(upto + 1) - place).cast("long").alias("n"), "value",
@@ -133,7 +134,7 @@ def sources_per_bucket(rows: DataFrame, state: DataFrame, width: int = 10) -> Da
                        F.when(F.col("prev_count").isNotNull() | F.col("_before").isNotNull(),
                               F.coalesce("prev_count", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("prev_count")))
     held = state.groupBy(F.expr(f"count div {width}").alias("bucket")).agg(F.count(F.lit(1)).alias("_held"))
-    return batches.bucket_histogram(batches.bucket_deltas(changes, width=width)).join(held, "bucket", "left").select(
+    return batches.bucket_histogram(batches.bucket_deltas(changes, width=width), span=span_of(rows, "batch_id")).join(held, "bucket", "left").select(
         "batch_id", "bucket", (F.col("sources") + F.coalesce("_held", F.lit(0))).cast("long").alias("sources"))
 
 
