@@ -132,3 +132,11 @@ def test_two_steps_away_equals_counting_by_hand(spark):
         want += [(u, rank, w, n) for rank, (w, n) in enumerate(best, 1)]
     df = spark.createDataFrame(follower_edges(), "follower long, account long")
     assert sorted(tuple(r) for r in two_steps_away(df, "follower", "account", top=3, spread=4).collect()) == sorted(want)
+
+
+def test_two_steps_away_sends_no_edges_to_every_task(spark):
+    df = spark.createDataFrame(follower_edges(), "follower long, account long")
+    plan = two_steps_away(df, "follower", "account")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # Only the few accounts with very many followers may be broadcast.
+    assert sum("SortMergeJoin" in j for j in joins) == 2 and all("LeftOuter" in j for j in joins if "Broadcast" in j)
