@@ -36,13 +36,28 @@ def rising_hashtags(spark: SparkSession, tables_dir: str, top: int = 10) -> Data
             .select(index_start("w", WINDOW).alias("window_start"), "rank", "hashtag", "authors", (F.col("past") / HISTORY).alias("usual")))
 
 
+def used_both(used: DataFrame, pairs: DataFrame, most: int = 1000) -> DataFrame:
+    """(hashtag, related, both): how many users used both hashtags of each of ``pairs``, in whichever posts.
+
+    ``used`` has each user's hashtags once, and in ``pairs`` hashtag < related.  The pairs of
+    users with up to ``most`` hashtags are counted in the tasks that hold these users, so that
+    little more than the counts is shuffled.  The few others would bring up too many
+    pairs; they are looked up for the given pairs only.
+    """
+    busy = used.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("user_id")
+    own = used.join(busy, "user_id", "left_anti").groupBy("user_id").agg(F.collect_list("hashtag").alias("tags")).where(F.size("tags") > 1)
+    counted = (own.select("tags", F.explode("tags").alias("hashtag")).select("hashtag", F.explode("tags").alias("related"))
+               .where("hashtag < related").groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("both")))
+    many = used.join(busy, "user_id", "left_semi")
+    looked_up = (pairs.select("hashtag", "related").join(many, "hashtag").join(many.withColumnRenamed("hashtag", "related"), ["user_id", "related"], "left_semi")
+                 .groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("both")))
+    return counted.unionByName(looked_up).groupBy("hashtag", "related").agg(F.sum("both").alias("both"))
+
+
 def related_hashtags(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """For each hashtag, those that the largest share of the users of either put into one post with it.
 
-    Pairs are formed within a post only and counted once per user.  How many used both,
-    in whichever posts, is counted for these pairs alone and from the users of
-    the rarer hashtag, so that a user of very many hashtags does not bring up all
-    their pairs.  The share is a quotient of whole numbers; equal quotients give equal
+    Pairs are formed within a post only and counted once per user.  The share is a quotient of whole numbers; equal quotients give equal
     doubles, and different ones differ while two hashtags have fewer than 67 million users.
     """
     folder = work_dir(spark, "hashtag_users")
@@ -54,13 +69,9 @@ def related_hashtags(spark: SparkSession, tables_dir: str, top: int = 10) -> Dat
              .select("user_id", "hashtag", F.explode("tags").alias("related")).where("hashtag < related").distinct()
              .groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("together")))
     sized = pairs.join(users, "hashtag").join(users.select(F.col("hashtag").alias("related"), F.col("users").alias("others")), "related")
-    swap = F.col("users") > F.col("others")
-    sized.select(F.when(swap, F.col("related")).otherwise(F.col("hashtag")).alias("hashtag"),
-                 F.when(swap, F.col("hashtag")).otherwise(F.col("related")).alias("related"),
-                 "together", (F.col("users") + F.col("others")).alias("users")).write.parquet(f"{folder}/pairs")
+    sized.select("hashtag", "related", "together", (F.col("users") + F.col("others")).alias("users")).write.parquet(f"{folder}/pairs")
     sized = spark.read.parquet(f"{folder}/pairs")
-    both = (sized.select("hashtag", "related").join(used, "hashtag").join(used.withColumnRenamed("hashtag", "related"), ["user_id", "related"], "left_semi")
-            .groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("both")))
+    both = used_both(used, sized)
     scored = sized.join(both, ["hashtag", "related"]).withColumn("score", F.col("together") / (F.col("users") - F.col("both")))
     either = scored.select(F.inline(F.array(F.struct("hashtag", "related"), F.struct(F.col("related").alias("hashtag"), F.col("hashtag").alias("related")))),
                            "together", "score")

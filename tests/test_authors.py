@@ -8,6 +8,7 @@ import pytest
 from streamlens.operators.graph import chain_roots, influence, two_steps_away, widest_reach
 from streamlens.operators.sessions import with_session
 from streamlens.operators.timed_join import timed_join
+from streamlens.plans.hashtags import used_both
 from streamlens.streaming import partials
 
 START = dt.datetime(2026, 3, 2)
@@ -140,3 +141,14 @@ def test_two_steps_away_sends_no_edges_to_every_task(spark):
     joins = [line for line in plan.splitlines() if "Join" in line]
     # Only the few accounts with very many followers may be broadcast.
     assert sum("SortMergeJoin" in j for j in joins) == 2 and all("LeftOuter" in j for j in joins if "Broadcast" in j)
+
+
+@pytest.mark.parametrize("most", [1, 4, 1000])
+def test_users_of_both_hashtags(spark, most):
+    rng = random.Random(most)
+    tags = {user: set(rng.sample("abcdefgh", rng.randint(1, 7))) for user in range(30)}
+    used = spark.createDataFrame([(user, tag) for user, own in tags.items() for tag in own], "user_id long, hashtag string")
+    pairs = [(a, b) for a in "abcdefgh" for b in "abcdefgh" if a < b]
+    want = {(a, b, sum({a, b} <= own for own in tags.values())) for a, b in pairs}
+    got = {tuple(r) for r in used_both(used, spark.createDataFrame(pairs, "hashtag string, related string"), most).collect()}
+    assert got == {w for w in want if w[2]}
