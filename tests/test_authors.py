@@ -143,6 +143,11 @@ def test_two_steps_away_sends_no_edges_to_every_task(spark):
     assert sum("SortMergeJoin" in j for j in joins) == 2 and all("LeftOuter" in j for j in joins if "Broadcast" in j)
 
 
+def test_influence_is_not_collected_in_the_driver(spark):
+    scores = influence(spark.createDataFrame(follower_edges(), "follower long, account long"), "follower", "account")
+    assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("most", [1, 4, 1000])
 def test_users_of_both_hashtags(spark, most):
     rng = random.Random(most)
