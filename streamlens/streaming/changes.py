@@ -31,7 +31,7 @@ class ChangeLog(SnapshotStore):
     def add(self, batch_id: int, changes: DataFrame) -> None:
         """Commit the changes of a micro-batch."""
         changes.select(*self.keys, "added").write.mode("overwrite").parquet(f"{self.root}/changes/micro_batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/commits")
+        self.log(batch_id)
         if (batch_id + 1) % self.sum_every == 0:
             self.sums.commit(batch_id, self.totals(batch_id))
 
