@@ -90,24 +90,25 @@ def ingest_batch(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, glob: str, posts_dir: str, rejects_dir: str,
-                  checkpoint: str, trigger_once: bool = True):
+                  checkpoint: str, trigger_once: bool = True, files_per_batch: int = 1):
     """Ingest landed feed-line Parquet files as a stream.
 
     Each micro-batch writes its rejects to ``rejects_dir/batch=<id>`` and its
     new posts to ``posts_dir/batch=<id>``, both overwritten on replay, so a
     repeated batch rewrites rather than duplicates.  A post id already stored
-    by an earlier batch is not stored again.
+    by an earlier batch is not stored again; stored ids are joined by merging,
+    since every batch would otherwise collect them all.
     """
     schema = "file_name string, line_no bigint, line string"
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing_dir))
+              .option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         posts, bad = ingest_batch(batch)
         bad.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
         try:
             earlier = spark.read.parquet(posts_dir).where(F.col("batch") < batch_id).select("post_id")
-            posts = posts.join(earlier, "post_id", "left_anti")
+            posts = posts.join(earlier.hint("merge"), "post_id", "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
