@@ -58,28 +58,35 @@ def bpe_model(pieces: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+class KnownTokens(dict[str, bytes]):
+    """The ids of pre-tokens; one that is looked up for the first time is encoded and remembered."""
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__()
+        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+        self.held = 0
+
+    def __missing__(self, token: str) -> bytes:
+        self.held += len(token)
+        ids = self[token] = array("i", self.encode(shown(token.encode("utf-8")))).tobytes()
+        return ids
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
 class Encoder:
     """Encodes texts; the ids of pre-tokens are remembered, up to a number of characters."""
 
     def __init__(self, model: bytes, pattern: str = PATTERN) -> None:
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def _learn(self, tokens: list[str]) -> None:
-        rows = self.processor.encode([shown(t.encode("utf-8")) for t in tokens], num_threads=1)
-        self.known.update(zip(tokens, (array("i", row).tobytes() for row in rows)))
-        self.held += sum(map(len, tokens))
+        self.known = KnownTokens(model)
 
     def encode(self, text: str) -> np.ndarray:
-        tokens = self.split(text)
-        if self.held > HELD_CHARS:
-            self.known, self.held = {}, 0
-        new = set(tokens).difference(self.known)
-        if new:
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), np.int32) - 1
+        if self.known.held > HELD_CHARS:
+            self.known.forget()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32) - 1
 
 
 def encode_column(text: str | Column, pieces: list[bytes], pattern: str = PATTERN) -> Column:

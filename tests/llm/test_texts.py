@@ -124,6 +124,18 @@ def test_bpe_equals_tiktoken(spark):
         assert bytes(r.back).decode() == text
 
 
+def test_tokens_are_encoded_once_until_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "HELD_CHARS", 12)
+    encoder = byte_bpe.Encoder(byte_bpe.bpe_model([bytes([b]) for b in range(256)] + [b"ra", b"in"]))
+    encode, asked = encoder.known.encode, []
+    encoder.known.encode = lambda token: asked.append(token) or encode(token)
+    rain = [256, 257]
+    assert encoder.encode("rain rain rain").tolist() == rain + [32, *rain] * 2 and len(asked) == 2
+    assert encoder.encode("rain").tolist() == rain and len(asked) == 2
+    assert encoder.encode(" falling").tolist() == [*b" fall", 257, *b"g"] and len(asked) == 3
+    assert encoder.encode("rain").tolist() == rain and len(asked) == 4 and encoder.known.held == 4
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(i, u, h, "x") for i, u, h in rows], "page_id long, url string, html string, body string")
 
