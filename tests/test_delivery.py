@@ -23,6 +23,23 @@ def test_split_and_unordered_delivery_batches_add_up(spark, tmp_path):
     assert got == [(1, [0, 1], 3, 60, 3, 60), (2, [0], 1, 1, 4, 61), (3, [0], 1, 5, 5, 66)]
 
 
+def test_a_delivery_is_worked_out_once(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), BATCH_TOTALS)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(msgid):
+        worked_out.add(1)
+        return msgid
+
+    for n in range(2):
+        rows = [(m % 3, m, attempt, None if m == 4 and not attempt else m) for m in range(5 * n, 5 * n + 5) for attempt in (0, 1)]
+        delivered = spark.createDataFrame(rows, "batch_id long, msgid long, attempt int, value long")
+        apply_delivery_batches(store, delivered.withColumn("msgid", F.udf(count, "long")("msgid")), n)
+    assert worked_out.value == 20
+    got = [tuple(r) for r in store.latest().orderBy("batch_id").collect()]
+    assert got == [(0, [0, 1], 4, 18, 4, 18), (1, [0, 1], 3, 8, 7, 26), (2, [0, 1], 3, 15, 10, 41)]
+
+
 def test_a_row_delivered_again_counts_once(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path), "word string, count long")
     rows = lambda *r: spark.createDataFrame(r, "post_id long, place int, word string")
