@@ -72,7 +72,24 @@ def approx_url_reach(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> Da
 def lookup_static(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accounts that posted each requested URL; a miss gives a null row."""
     requests, by_url, _ = _reach_edges(spark, tables_dir)
-    return requests.join(by_url, "url", "left").select("request_id", "url", "user_id")
+    return answer_with_posters(requests, by_url)
+
+
+def answer_with_posters(requests: DataFrame, by_url: DataFrame, parts: int = 32) -> DataFrame:
+    """One row per request and account of its URL, or one with a null account.
+
+    A popular URL has as many answers as requests times accounts, far more
+    than the rows read for it.  Its accounts are therefore dealt into parts
+    that are joined apart, in a number of tasks that follows the cores and not
+    the bytes read.
+    """
+    dealt = by_url.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)))
+    present = dealt.groupBy("url").agg(F.collect_set("part").alias("parts"))
+    tasks = max(parts, 4 * requests.sparkSession.sparkContext.defaultParallelism)
+    asked = (requests.join(present, "url", "left")
+             .select("request_id", "url", F.explode_outer("parts").alias("part"))
+             .repartition(tasks, "url", "part"))
+    return asked.join(dealt, ["url", "part"], "left").select("request_id", "url", "user_id")
 
 
 def lookup_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Worked cases with known answers, built as small tables by each test."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import text as T
 from streamlens.operators.ranking import merge_rankings, top_n
 from streamlens.operators.windows import rolling_count
-from streamlens.plans import posts, readings, trending
+from streamlens.plans import posts, readings, requests, trending
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0)
 READINGS = ("msgid long, batch_id long, attempt int, ts timestamp, source_id long, counter long, "
@@ -234,3 +235,18 @@ def test_percentile_by_rank_equals_percentile_disc(spark):
         F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)").alias("b"),
         F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY v)").alias("c")).collect()}
     assert got == want
+
+
+def test_answers_to_a_popular_url_are_spread_over_tasks(spark, tables):
+    hot = "https://t.example/hot"
+    asked = [(i, "reach", hot) for i in range(50)] + [(50, "reach", "https://t.example/none"), (51, "reach", None)]
+    rows = [(u, at(u), at(u), u, "a", "en", "t", 1, [], [hot], None) for u in range(400)]
+    d = tables(request_log=(asked, "request_id long, kind string, args string"), posts=(rows + rows[:9], POSTS),
+               follows=([], "user_id long, follower_id long"))
+    found = requests.lookup_static(spark, d).withColumn("task", F.spark_partition_id())
+    got = [(r.request_id, r.url, r.user_id, r.task) for r in found.collect()]
+    hits = [(i, hot, u) for i in range(50) for u in range(400)]
+    assert sorted(g[:3] for g in got if g[2] is not None) == hits
+    assert sorted(g[0] for g in got if g[2] is None) == [50, 51]
+    in_task = Counter(g[3] for g in got)
+    assert max(in_task.values()) < len(got) / 4
