@@ -75,13 +75,13 @@ def lookup_static(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_with_posters(requests, by_url)
 
 
-def answer_with_posters(requests: DataFrame, by_url: DataFrame, parts: int = 32) -> DataFrame:
+def answer_with_posters(requests: DataFrame, by_url: DataFrame, parts: int = 128) -> DataFrame:
     """One row per request and account of its URL, or one with a null account.
 
     A popular URL has as many answers as requests times accounts, far more
     than the rows read for it.  Its accounts are therefore dealt into parts
-    that are joined apart, in a number of tasks that follows the cores and not
-    the bytes read.
+    that are joined apart, in many more tasks than cores, so that a task which
+    happens to get several parts of that URL does not hold up the others.
     """
     dealt = by_url.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)))
     present = dealt.groupBy("url").agg(F.collect_set("part").alias("parts"))

@@ -249,4 +249,4 @@ def test_answers_to_a_popular_url_are_spread_over_tasks(spark, tables):
     assert sorted(g[:3] for g in got if g[2] is not None) == hits
     assert sorted(g[0] for g in got if g[2] is None) == [50, 51]
     in_task = Counter(g[3] for g in got)
-    assert max(in_task.values()) < len(got) / 4
+    assert max(in_task.values()) < len(got) / 12
