op7_substring_dedup: name words in bulk and simplify the parsing rounds

Symptom: removing repeated passages took most of its time in Python, parsing texts into symbols.
Evidence: the parsing stage took 193 of some 525 task seconds on 0.51 GB. Each word was looked up in a dictionary by itself, and each round reduced the deciding ranges over all symbols several times. White space was also split twice per text in Spark.
Fix: the words of many texts are named in one call; since deciding ranges never decrease along a text, a round reads them off the neighbours; windows of many texts are hashed together; the text digest reuses the words already split. The rows are the same.
Effect: at 0.6 GB of input CPU 730 -> 476 s, shuffle 1.62 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4604 -> 2975 s, shuffle 23.64 -> 23.62 GB, spill 0.00 -> 0.00 GB, read 31.34 -> 31.34 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 378 -> 361 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -15,24 +15,17 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
+from pandas.util import hash_array
 
 FAR = 1 << 40
-CACHED = 500_000
 M1, M2, M3 = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
 
-class WordNames(dict):
-    """64-bit names of words, the recent ones remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED:
-            self.clear()
-        name = self[word] = xxhash.xxh64_intdigest(word)
-        return name
+class WordNames:
+    """64-bit names of words."""
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return hash_array(np.array(words, object), categorize=False)
 
 
 def mix(a: np.ndarray, b) -> np.ndarray:
@@ -44,22 +37,18 @@ def mix(a: np.ndarray, b) -> np.ndarray:
 
 
 class Symbols(NamedTuple):
-    """Names and, in word numbers, spans [start, end) and deciding ranges [low, high)."""
+    """Names and, in word numbers, starts and deciding ranges [low, high).
+
+    A symbol ends where the next one starts.  Neither end of the ranges ever
+    decreases from one symbol to the next, so the outermost of neighbouring
+    symbols tell the range of all.
+    """
     name: np.ndarray
     start: np.ndarray
-    end: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
-def _group(s: Symbols, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, Symbols]:
-    """Join symbols where ``joined`` (with the next one) holds; names are those of the first."""
-    first = np.flatnonzero(np.r_[True, ~joined])
-    last = np.r_[first[1:], len(s.name)] - 1
-    return first, last, Symbols(s.name[first], s.start[first], s.end[last],
-                                np.minimum.reduceat(s.low, first), np.maximum.reduceat(s.high, first))
-
-
 def name_runs(s: Symbols, words: np.ndarray) -> Symbols:
     """One symbol for every run of equal ones.
 
@@ -68,44 +57,38 @@ def name_runs(s: Symbols, words: np.ndarray) -> Symbols:
     decided the other symbol does, but not how often that is repeated.  The same
     holds before the run, with last words.
     """
-    first, last, runs = _group(s, s.name[1:] == s.name[:-1])
-    length = last - first + 1
-    name = np.where(length > 1, mix(runs.name, length), runs.name)
-    low, high = runs.low.copy(), runs.high.copy()
+    first = np.flatnonzero(np.r_[True, s.name[1:] != s.name[:-1]])
+    last = np.r_[first[1:], len(s.name)] - 1
+    name, start, low, high = s.name[first], s.start[first], s.low[first], s.high[last]
+    long = np.flatnonzero(last > first)
+    name[long] = mix(name[long], last[long] - first[long] + 1)
+    border, opening, closing = start[1:], words[start], words[np.r_[start[1:], len(words)] - 1]
+    high[:-1] = np.maximum(high[:-1], np.where(opening[1:] != opening[:-1], border + 1, s.high[first[1:]]))
+    low[1:] = np.minimum(low[1:], np.where(closing[1:] != closing[:-1], border - 1, s.low[last[:-1]]))
     low[0], high[-1] = -FAR, FAR
-    if len(name) > 1:
-        after = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:] + 1, s.high[first[1:]])
-        reach = np.where(words[s.start[first[:-1]]] != words[runs.start[1:]], runs.start[1:], s.low[first[1:]])
-        high[:-1], low[:-1] = np.maximum(high[:-1], after), np.minimum(low[:-1], reach)
-        differ = words[s.end[first[1:]] - 1] != words[runs.end[:-1] - 1]
-        low[1:] = np.minimum(low[1:], np.where(differ, runs.end[:-1] - 1, s.low[last[:-1]]))
-        high[1:] = np.maximum(high[1:], np.where(differ, runs.end[:-1], s.high[last[:-1]]))
-    return Symbols(name, runs.start, runs.end, low, high)
+    return Symbols(name, start, low, high)
 
 
 def name_pairs(s: Symbols, turn: int) -> Symbols:
-    """One symbol for every left one that a right one follows; a symbol left alone was decided by that neighbour too."""
-    left = (mix(s.name, turn) & np.uint64(1)).astype(bool)
-    joined = left[:-1] & ~left[1:]
-    first, last, pairs = _group(s, joined)
-    paired = last > first
-    name = np.where(paired, mix(pairs.name, s.name[last]), pairs.name)
-    low, high = pairs.low.copy(), pairs.high.copy()
-    alone_left, alone_right = ~paired & left[first], ~paired & ~left[first]
-    nxt, prev = np.minimum(first + 1, len(s.name) - 1), np.maximum(first - 1, 0)
-    low = np.where(alone_left, np.minimum(low, s.low[nxt]), np.where(alone_right, np.minimum(low, s.low[prev]), low))
-    high = np.where(alone_left, np.maximum(high, s.high[nxt]), np.where(alone_right, np.maximum(high, s.high[prev]), high))
-    if alone_left[-1]:
-        high[-1] = FAR
-    if alone_right[0]:
-        low[0] = -FAR
-    return Symbols(name, pairs.start, pairs.end, low, high)
+    """One symbol for every left one that a right one follows; a symbol left alone was decided by that neighbour too.
+
+    Names are hashes, so any of their bits deals them into left and right ones.
+    """
+    left = (s.name >> np.uint64(turn % 64) & np.uint64(1)).astype(bool)
+    first = np.flatnonzero(np.r_[True, ~left[:-1] | left[1:]])
+    last = np.r_[first[1:], len(s.name)] - 1
+    name = s.name[first]
+    paired = np.flatnonzero(last > first)
+    name[paired] = mix(name[paired], s.name[last[paired]])
+    # A left symbol was decided up to the one after it, a right one from the one before it, paired or not.
+    at = first + left[first]
+    return Symbols(name, s.start[first], np.r_[-FAR, s.low][at], np.r_[s.high, FAR][at])
 
 
 def recompress(words: np.ndarray, rounds: int) -> Symbols:
     """The symbols of a document after ``rounds`` rounds; ``words`` are its words' names."""
     at = np.arange(len(words), dtype=np.int64)
-    s = Symbols(words, at, at + 1, at, at + 1)
+    s = Symbols(words, at, at, at + 1)
     for turn in range(rounds):
         s = name_pairs(name_runs(s, words), turn)
     return s

@@ -20,13 +20,14 @@ Texts equal word for word are settled as a whole and open no windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WHITE, text_of, white_words, written
+from .common import text_of, white_words, written
 from .hot_keys import hot_keys
 from .recompression import WordNames, mix, recompress
 
@@ -64,13 +65,13 @@ def symbols_of(texts: list[list[bytes]], names: WordNames, length: int, rounds:
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     begin = np.cumsum(sizes) - sizes
     words = np.zeros(int(sizes.sum()), np.uint64)
-    for at, text in zip(begin.tolist(), texts):
-        words[at:at + len(text)] = names.of(text)
+    stops = begin + sizes - 1
+    words[np.delete(np.arange(len(words)), stops)] = names.of(list(chain.from_iterable(texts)))
     s = recompress(words, rounds)
     fits = (s.high - s.low <= length) & (s.low >= 0) & (s.high <= len(words))
     name, low, high = s.name[fits], s.low[fits], s.high[fits]
     owner = np.searchsorted(begin, low, "right") - 1
-    inside = high <= begin[owner] + sizes[owner] - 1
+    inside = high <= stops[owner]
     owner, name, low, high = owner[inside], name[inside], low[inside], high[inside]
     return owner, name.view(np.int64), (low - begin[owner]) * span_unit(length) + (high - low)
 
@@ -130,13 +131,19 @@ def _windows(docs: DataFrame, length: int) -> DataFrame:
     """(hash, more, doc_id, place) of the open windows of (doc_id, text, part, open)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, hashes = WordNames(), WindowHashes(length)
-        for batch in batches:
-            for doc_id, text, part, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-                one, two = hashes.of(names.of(_split(text)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(one[at].view(np.int64)), pa.array((two[at] >> np.uint64(32)).astype(np.int64)),
-                     pa.array(np.full(len(at), doc_id)), pa.array((part << 32) + at)], ["hash", "more", "doc_id", "place"])
+        rows = ((d, part, spans, _split(t.as_py())) for b in batches
+                for d, part, spans, t in zip(*(b.column(c).to_pylist() for c in ("doc_id", "part", "open")), b.column("text")))
+        for group in _batched(rows):
+            ids, parts, spans, texts = zip(*group)
+            text, first, last = np.array([(i, s["first"], s["last"]) for i, some in enumerate(spans) for s in some], np.int64).T
+            at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+            text = np.repeat(text, last - first + 1)
+            begin = np.cumsum([0, *map(len, texts)])
+            # The windows across two texts are hashed too, but no span has them.
+            one, two = (h[begin[text] + at] for h in hashes.of(names.of(list(chain.from_iterable(texts)))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.int64)),
+                 pa.array(np.array(ids)[text]), pa.array((np.array(parts)[text] << 32) + at)], ["hash", "more", "doc_id", "place"])
 
     return docs.select("doc_id", "text", "part", "open").mapInArrow(run, "hash long, more long, doc_id long, place long")
 
@@ -164,9 +171,9 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, rounds: int = ROUNDS,
     carries, above its lower 32 bits, which text it is for (``part_of``).
     """
     known = docs.where("doc_id is not null")
-    plain = F.trim(F.regexp_replace(text_of(), WHITE, " "))
-    texts = written(known.select("doc_id", part_of().alias("part"), F.size(white_words(text_of())).alias("n_words"),
-                                 F.unhex(F.sha2(plain, 256)).alias("digest")), "texts")
+    words = white_words(text_of())
+    texts = written(known.select("doc_id", part_of().alias("part"), F.size(words).alias("n_words"),
+                                 F.unhex(F.sha2(F.array_join(words, " "), 256)).alias("digest")), "texts")
     long_enough = F.col("n_words") >= length
     copied = written(texts.where(long_enough).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .where("first < last").select("digest", "first"), "copied")

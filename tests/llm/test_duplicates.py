@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamlens.llm import exact, repeats, simhash
 from streamlens.llm.components import component_roots
 from streamlens.llm.hot_keys import hot_keys
+from streamlens.llm.recompression import recompress
 
 # Extra columns are named like the operators' own working columns.
 SCHEMA = "doc_id long, text string, digest string, row long, first string, print string, nth int"
@@ -186,6 +187,49 @@ def test_windows_beside_repeated_lines_stay_open():
             assert {k for k, w in enumerate(windows[i]) if w in windows[1 - i]} <= still
 
 
+def test_texts_parsed_together_are_named_in_one_call():
+    """Texts next to one another in a group, some of them empty, share no symbol, and each is parsed as when it is alone."""
+    class Counted(repeats.WordNames):
+        calls = 0
+
+        def of(self, words):
+            self.calls += 1
+            return super().of(words)
+
+    rng = random.Random(5)
+    texts = [[b"%d" % rng.randrange(kinds) for _ in range(n)] for n, kinds in [(0, 1), (300, 9), (1, 1), (0, 1), (40, 1), (300, 2), (0, 1)]]
+    names = Counted()
+    owner, name, place = repeats.symbols_of(texts, names, 20, rounds=3)
+    assert names.calls == 1 and len(name)
+    for i, text in enumerate(texts):
+        _, alone, at = repeats.symbols_of([text], names, 20, rounds=3)
+        inner = lambda name, place: {(n, p) for n, p in zip(name.tolist(), place.tolist()) if 40 <= p // repeats.span_unit(20) < len(text) - 60}
+        assert inner(name[owner == i], place[owner == i]) == inner(alone, at)
+
+
+def test_deciding_ranges_never_decrease():
+    rng = random.Random(6)
+    for _ in range(200):
+        line = [rng.randrange(3) for _ in range(rng.randrange(1, 7))]
+        text = [rng.randrange(4) for _ in range(50)] + line * rng.randrange(20) + [rng.randrange(4) for _ in range(50)]
+        s = recompress(repeats.WordNames().of([b"%d" % w for w in text]), 5)
+        assert (np.diff(s.low) >= 0).all() and (np.diff(s.high) >= 0).all()
+        assert (s.low <= s.start).all() and (np.r_[s.start[1:], len(text)] <= s.high).all()
+
+
+def test_windows_of_a_group_are_those_of_its_texts(spark):
+    texts = ["a b c d", " b  c\td e", "a b c", "x a b c d"]
+    spans = [[(0, 0), (1, 1)], [(1, 1)], [(0, 0)], [(1, 2)]]
+    docs = spark.createDataFrame([(i, t, i % 2, s) for i, (t, s) in enumerate(zip(texts, spans))],
+                                 "doc_id long, text string, part long, open array<struct<first:int,last:int>>").coalesce(1)
+    found = {}
+    for r in repeats._windows(docs, 3).collect():
+        at = r.place & (1 << 32) - 1
+        assert r.place >> 32 == r.doc_id % 2
+        found.setdefault((r.hash, r.more), set()).add((r.doc_id, at))
+    assert sorted(map(sorted, found.values())) == [[(0, 0), (2, 0), (3, 1)], [(0, 1), (3, 2)], [(1, 1)]]
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert exact.copy_groups(none).count() == exact.drop_copies(none).count() == 0
