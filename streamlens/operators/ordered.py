running_count: move and sort each word once for its running count

Symptom: giving each word its count so far shuffled ten times what it read.
Evidence: 524 MB were shuffled for 0.05 GB of input. The totals of time ranges were read off a second window over all words, which moved and sorted every row again (228 MB, 16 task seconds).
Fix: range totals are now partial sums, added up before they are shuffled; only the running values need the rows in order. All jobs with running values gain the same way. The rows are the same.
Effect: at 1 GB of input CPU 1020 -> 722 s, shuffle 5.31 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 407 -> 371 MB; at 6 GB of input CPU 4976 -> 3583 s, shuffle 32.27 -> 19.33 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 508 -> 472 MB; with hot keys, at 1 GB of input CPU 942 -> 754 s, shuffle 5.31 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 407 -> 371 MB.

@@ -79,21 +79,14 @@ def cumulative(df: DataFrame, order_cols: Sequence[str], aggs: dict[str, tuple[s
     keys = list(keys)
     lo, width = _ranges(df, order_cols[0], rows_per_range, max_ranges, span)
     staged = df.withColumn(_RANGE, F.floor((_numeric(df, order_cols[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
-    for name, (_, expr) in aggs.items():
-        staged = staged.withColumn(f"_v_{name}", expr)
     end = 0 if inclusive else -1
-    # One shuffle by (keys, range) and one sort serve both the running value
-    # and the range total; the per-range totals are then read off the same
-    # windowed rows, which are already partitioned by (keys, range).
-    ordered_w = Window.partitionBy(*keys, _RANGE).orderBy(*order_cols)
-    local_w = ordered_w.rowsBetween(Window.unboundedPreceding, end)
-    whole_w = ordered_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fns = {"sum": F.sum, "max": F.max}
-    for name, (kind, _) in aggs.items():
-        staged = (staged.withColumn(f"_l_{name}", fns[kind](f"_v_{name}").over(local_w))
-                  .withColumn(f"_t_{name}", fns[kind](f"_v_{name}").over(whole_w)))
-    totals = staged.groupBy(*keys, _RANGE).agg(
-        *[F.first(f"_t_{name}").alias(f"_t_{name}") for name in aggs])
+    # Range totals are summed before they are shuffled, so the rows themselves
+    # are moved and sorted once only, for the running values.
+    totals = staged.groupBy(*keys, _RANGE).agg(*[fns[kind](expr).alias(f"_t_{name}") for name, (kind, expr) in aggs.items()])
+    local_w = Window.partitionBy(*keys, _RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    for name, (kind, expr) in aggs.items():
+        staged = staged.withColumn(f"_l_{name}", fns[kind](expr).over(local_w))
     prior_w = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _RANGE, *[
         fns[kind](f"_t_{name}").over(prior_w).alias(f"_o_{name}") for name, (kind, _) in aggs.items()])
@@ -108,7 +101,7 @@ def cumulative(df: DataFrame, order_cols: Sequence[str], aggs: dict[str, tuple[s
         else:
             value = F.greatest(offset, local)
         out = out.withColumn(name, value)
-    drop = [_RANGE] + [f"_{p}_{n}" for n in aggs for p in ("v", "l", "t", "o")]
+    drop = [_RANGE] + [f"_{p}_{n}" for n in aggs for p in ("l", "o")]
     return out.drop(*drop)
 
 

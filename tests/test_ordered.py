@@ -52,6 +52,25 @@ def test_range_split_matches_scan(spark, seed, per_range):
     assert {o: w[2] for o, w in want.items()} == got_l
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_rows_are_sorted_for_one_window_only(spark, keys):
+    """The totals of ranges come from partial sums, so no second window orders all rows again."""
+    df = spark.createDataFrame(rows(1), "o long, k long, v long")
+    counted = cumulative(df, ["o"], {"n": ("sum", F.lit(1))}, keys=keys, span=(0, 1000, 300), rows_per_range=50)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    over_rows = [line for line in plan.splitlines() if "Window [" in line and "o#" in line.split("windowspecdefinition")[1]]
+    assert len(over_rows) == 1
+
+
+def test_null_keys_and_null_order_values(spark):
+    """Rows without an order value come before all others of their key; rows without a key form a key."""
+    data = [(None, "a", 5), (1, "a", 1), (9, "a", 2), (1, None, 3), (2, None, None), (None, "b", None)]
+    df = spark.createDataFrame(data, "o long, k string, v long")
+    got = cumulative(df, ["o"], {"s": ("sum", F.col("v"))}, keys=["k"], rows_per_range=2).collect()
+    assert sorted((r.o or 0, r.k or "", r.s) for r in got) == [
+        (0, "a", 5), (0, "b", 0), (1, "", 3), (1, "a", 6), (2, "", 3), (9, "a", 8)]
+
+
 def test_global_running_sum_without_keys(spark):
     data = rows(4)
     df = spark.createDataFrame(data, "o long, k long, v long")
